@@ -335,8 +335,7 @@ staffing_vs_occupancy AS (
 
 STAFFING_VS_OCCUPANCY_SQL = "WITH" + OCCUPANCY_CTE + "\nSELECT * FROM staffing_vs_occupancy"
 
-STAFFING_VS_QUALITY_CTE = (
-    FACILITY_QUALITY_SCORES_CTE + """,
+STAFFING_VS_QUALITY_TAIL = """
 staffing_vs_quality AS (
   SELECT facility_id, facility_name, state, reported_total_nursing_hprd, reported_rn_hprd, overall_rating,
          health_inspection_rating, quality_measure_rating, staffing_rating, readmission_rate_short_stay,
@@ -348,7 +347,8 @@ staffing_vs_quality AS (
               ELSE 'Low Staffing, Low Quality' END AS staffing_quality_category
   FROM facility_quality_scores
 )"""
-)
+
+STAFFING_VS_QUALITY_CTE = FACILITY_QUALITY_SCORES_CTE + "," + STAFFING_VS_QUALITY_TAIL
 
 STAFFING_VS_QUALITY_SQL = "WITH" + STAFFING_VS_QUALITY_CTE + "\nSELECT * FROM staffing_vs_quality"
 
