@@ -52,11 +52,11 @@ def facility_month_sums(pbj: DataFrame) -> DataFrame:
         F.sum("total_nursing_hours").alias("nursing_hours"),
         F.sum("total_employee_hours").alias("employee_hours"),
         F.sum("total_contractor_hours").alias("contractor_hours"),
+        F.count_if(F.col("total_nursing_hours") < 0).alias("negative_hours_days"),
     )
 
 
-def _monthly_by_provider(pbj: DataFrame, provider: DataFrame) -> DataFrame:
-    sums = facility_month_sums(pbj)
+def _monthly_by_provider(sums: DataFrame, provider: DataFrame) -> DataFrame:
     prov = provider.select(
         F.col("ccn"),
         F.col("provider_name").alias("facility_name"),
@@ -91,8 +91,13 @@ def _mean(total: str, n: str):
 
 def staffing_ratios_monthly(pbj: DataFrame, provider: DataFrame, state_averages: DataFrame) -> DataFrame:
     """Monthly staffing ratios per facility against its state benchmark (mean of daily ratios)."""
+    return staffing_ratios_from_sums(facility_month_sums(pbj), provider, state_averages)
+
+
+def staffing_ratios_from_sums(sums: DataFrame, provider: DataFrame, state_averages: DataFrame) -> DataFrame:
+    """The monthly staffing-ratio mart from :func:`facility_month_sums` output."""
     monthly = (
-        _monthly_by_provider(pbj, provider)
+        _monthly_by_provider(sums, provider)
         .withColumnRenamed("provnum", "facility_id")
         .groupBy(*MONTH_KEYS)
         .agg(
@@ -140,8 +145,13 @@ WORKFORCE_COLUMNS = [
 
 def employee_vs_contractor_monthly(pbj: DataFrame, provider: DataFrame) -> DataFrame:
     """Monthly employee and contractor hours, shares (0 when no hours), model and cost-equivalent hours."""
+    return employee_vs_contractor_from_sums(facility_month_sums(pbj), provider)
+
+
+def employee_vs_contractor_from_sums(sums: DataFrame, provider: DataFrame) -> DataFrame:
+    """The monthly workforce mart from :func:`facility_month_sums` output."""
     monthly = (
-        _monthly_by_provider(pbj, provider)
+        _monthly_by_provider(sums, provider)
         .withColumnRenamed("provnum", "facility_id")
         .groupBy(*MONTH_KEYS)
         .agg(
@@ -233,14 +243,19 @@ def high_risk_facilities(quality: DataFrame, state_averages: DataFrame) -> DataF
     return facility_risk_factors(quality, state_averages).select(*RISK_COLUMNS)
 
 
-def build_marts(t) -> dict[str, DataFrame]:
-    """All five marts from a :class:`carewatch.sources.raw.RawTables`, as lazy DataFrames."""
+def build_marts(t, month_sums: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All five marts from a :class:`carewatch.sources.raw.RawTables`, as lazy DataFrames.
+
+    Pass ``month_sums`` (a written copy of :func:`facility_month_sums`) to
+    build both monthly marts from one scan of the staffing table.
+    """
     quality = facility_quality_scores(t.provider_info, t.quality_claims, t.penalties, t.survey_summary)
+    sums = month_sums if month_sums is not None else facility_month_sums(t.pbj_staffing)
     return {
-        "mart_staffing_ratios": staffing_ratios_monthly(t.pbj_staffing, t.provider_info, t.state_averages),
+        "mart_staffing_ratios": staffing_ratios_from_sums(sums, t.provider_info, t.state_averages),
         "mart_staffing_vs_occupancy": staffing_vs_occupancy(t.pbj_staffing, t.provider_info),
         "mart_staffing_vs_quality": staffing_vs_quality(quality),
-        "mart_employee_vs_contractor": employee_vs_contractor_monthly(t.pbj_staffing, t.provider_info),
+        "mart_employee_vs_contractor": employee_vs_contractor_from_sums(sums, t.provider_info),
         "mart_high_risk_facilities": high_risk_facilities(quality, t.state_averages),
     }
 

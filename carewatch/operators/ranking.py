@@ -14,7 +14,12 @@ Exact answers then come from:
 
 :func:`value_ranks` returns, per (group, distinct value), how many rows of the
 group are smaller (``n_less``), equal (``n_equal``) and the group size ``n``.
-Everything else here is built from it.
+:func:`exact_percentiles` needs less: it orders only the buckets that hold the
+wanted positions.
+
+The sketch accuracy only has to be finer than the bucket width (rank error
+1/accuracy against 1/buckets): buckets then hold about n/buckets rows each.
+Raise ``buckets`` for groups of billions of rows to keep each bucket's sort small.
 """
 
 from __future__ import annotations
@@ -24,17 +29,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
-DEFAULT_ACCURACY = 10_000
+DEFAULT_BUCKETS = 128
+DEFAULT_ACCURACY = 4_000
 
 
-def _bucket_of(value: Column, splits: Column) -> Column:
-    """Number of distinct split points strictly below ``value``: a monotone bucket id.
+def _with_bucket(df: DataFrame, value: str, splits: Column, buckets: int) -> DataFrame:
+    """Adds ``_bucket`` = number of split points strictly below ``value`` (binary search).
 
-    Written without a lambda so that ``splits`` may be a scalar subquery.
+    ``splits`` is sorted ascending; the search runs as log2(buckets) narrow
+    projections, so each row costs a few comparisons.  Written without a
+    lambda so that ``splits`` may be a scalar subquery.
     """
-    merged = F.sort_array(F.array_union(splits, F.array(value)))
-    return F.array_position(merged, value) - 1
+    out = df.withColumns({"_splits": splits, "_bucket": F.lit(0)})
+    step = 1
+    while step * 2 <= buckets:
+        step *= 2
+    while step >= 1:
+        probe = F.get(F.col("_splits"), F.col("_bucket") + (step - 1))
+        out = out.withColumn("_bucket", F.when(probe < F.col(value), F.col("_bucket") + step).otherwise(F.col("_bucket")))
+        step //= 2
+    return out.drop("_splits")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -59,12 +73,11 @@ def value_ranks(
     counts = values.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("n_equal"))
     probs = [i / buckets for i in range(1, buckets)]
     if groups:
-        splits = values.groupBy(*groups).agg(F.percentile_approx(value, probs, accuracy).alias("_splits"))
-        bucketed = join_null_safe(counts, splits, groups, "left")
-        bucketed = bucketed.withColumn("_bucket", _bucket_of(F.col(value), F.col("_splits"))).drop("_splits")
+        splits = values.groupBy(*groups).agg(F.percentile_approx(value, probs, accuracy).alias("_p"))
+        bucketed = _with_bucket(join_null_safe(counts, splits, groups, "left"), value, F.col("_p"), buckets).drop("_p")
     else:
         split_points = values.agg(F.percentile_approx(value, probs, accuracy)).scalar()
-        bucketed = counts.withColumn("_bucket", _bucket_of(F.col(value), split_points))
+        bucketed = _with_bucket(counts, value, split_points, buckets)
     per_bucket = bucketed.groupBy(*groups, "_bucket").agg(F.sum("n_equal").alias("_bucket_rows"))
     over_buckets = Window.partitionBy(*groups).orderBy("_bucket")
     per_bucket = per_bucket.withColumns(
@@ -92,21 +105,53 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group and p: the percentile by linear interpolation at 0-based position p * (n - 1).
 
-    Returns columns ``groups..., p, percentile, n``.
+    Only the buckets that hold a wanted position are examined value by value:
+    bucket counts and their prefix sums locate positions ``floor`` and
+    ``ceil`` of p * (n - 1); the rows of those buckets are collapsed to
+    (value, count) and ordered.  Returns ``groups..., p, percentile, n``.
     """
     groups = list(groups)
-    vr = value_ranks(df, groups, value, buckets, accuracy)
+    values = df.where(F.col(value).isNotNull()).select(*groups, value)
+    probs = [i / buckets for i in range(1, buckets)]
+    if groups:
+        splits = values.groupBy(*groups).agg(F.percentile_approx(value, probs, accuracy).alias("_p"))
+        bucketed = _with_bucket(join_null_safe(values, splits, groups, "left"), value, F.col("_p"), buckets).drop("_p")
+    else:
+        split_points = values.agg(F.percentile_approx(value, probs, accuracy)).scalar()
+        bucketed = _with_bucket(values, value, split_points, buckets)
+    per_bucket = bucketed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    per_bucket = per_bucket.withColumns(
+        {
+            "_before": F.coalesce(
+                F.sum("_rows").over(
+                    Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ),
+            "n": F.sum("_rows").over(Window.partitionBy(*groups)),
+        }
+    )
     p = F.explode(F.array(*[F.lit(float(x)) for x in probabilities])).alias("p")
-    expanded = vr.select("*", p).withColumn("_pos", F.col("p") * (F.col("n") - 1))
+    wanted = per_bucket.select("*", p).withColumn("_pos", F.col("p") * (F.col("n") - 1))
     lo, hi = F.floor("_pos"), F.ceil("_pos")
 
+    def holds(k: Column) -> Column:
+        return (F.col("_before") <= k) & (k < F.col("_before") + F.col("_rows"))
+
+    targets = wanted.where(holds(lo) | holds(hi)).select(*groups, "_bucket", "_before").distinct()
+    in_targets = join_null_safe(bucketed, targets, [*groups, "_bucket"], "inner")
+    distinct = in_targets.groupBy(*groups, "_bucket", "_before", value).agg(F.count(F.lit(1)).alias("n_equal"))
+    within = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = distinct.withColumn("n_less", F.col("_before") + F.coalesce(F.sum("n_equal").over(within), F.lit(0)))
+    pos = wanted.select(*groups, "p", "_pos", "n").distinct()
+    cand = join_null_safe(ranked, pos, groups, "inner")
+
     def covers(k: Column) -> Column:
         return (F.col("n_less") <= k) & (k < F.col("n_less") + F.col("n_equal"))
 
-    needed = expanded.where(covers(lo) | covers(hi))
-    picked = needed.groupBy(*groups, "p").agg(
-        F.max(F.when(covers(lo), F.col(value))).alias("_v_lo"),
-        F.max(F.when(covers(hi), F.col(value))).alias("_v_hi"),
+    picked = cand.where(covers(F.floor("_pos")) | covers(F.ceil("_pos"))).groupBy(*groups, "p").agg(
+        F.max(F.when(covers(F.floor("_pos")), F.col(value))).alias("_v_lo"),
+        F.max(F.when(covers(F.ceil("_pos")), F.col(value))).alias("_v_hi"),
         F.max("_pos").alias("_pos"),
         F.max("n").alias("n"),
     )
@@ -150,7 +195,7 @@ def with_row_position(
     """
     probs = [i / buckets for i in range(1, buckets)]
     split_points = df.agg(F.percentile_approx(order_value, probs, accuracy)).scalar()
-    bucketed = df.withColumn("_bucket", _bucket_of(F.col(order_value), split_points))
+    bucketed = _with_bucket(df, order_value, split_points, buckets)
     per_bucket = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     whole = Window.partitionBy(F.lit(0))
     per_bucket = per_bucket.withColumns(

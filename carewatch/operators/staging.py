@@ -201,3 +201,17 @@ def stg_ownership(raw: DataFrame) -> DataFrame:
         "processing_date",
         "_load_time",
     )
+
+
+def staging_models(t) -> dict[str, DataFrame]:
+    """The eight staging results of a :class:`carewatch.sources.raw.RawTables`, by model name."""
+    return {
+        "stg_pbj_staffing": stg_pbj_staffing(t.pbj_staffing),
+        "stg_provider_info": stg_provider_info(t.provider_info),
+        "stg_quality_claims": stg_quality_claims(t.quality_claims),
+        "stg_penalties": stg_penalties(t.penalties),
+        "stg_survey_summary": stg_survey_summary(t.survey_summary),
+        "stg_vbp_performance": stg_vbp_performance(t.vbp_performance),
+        "stg_state_averages": stg_state_averages(t.state_averages),
+        "stg_ownership": stg_ownership(t.ownership),
+    }

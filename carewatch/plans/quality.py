@@ -8,33 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carewatch.operators import checks as C
 from carewatch.operators import drafts as D
-from carewatch.operators import marts as M
 from carewatch.operators import snapshots as S
-from carewatch.operators import staging as G
+from carewatch.plans.refresh import build
 from carewatch.sources.raw import RAW_TABLES, RawTables
 
 # Reference time of the freshness check in the nightly run.
 HEALTH_AS_OF = dt.datetime(2025, 1, 10, 0, 0, 0)
 
 
-def staging_models(t: RawTables) -> dict[str, DataFrame]:
-    """The eight staging results, by model name."""
-    return {
-        "stg_pbj_staffing": G.stg_pbj_staffing(t.pbj_staffing),
-        "stg_provider_info": G.stg_provider_info(t.provider_info),
-        "stg_quality_claims": G.stg_quality_claims(t.quality_claims),
-        "stg_penalties": G.stg_penalties(t.penalties),
-        "stg_survey_summary": G.stg_survey_summary(t.survey_summary),
-        "stg_vbp_performance": G.stg_vbp_performance(t.vbp_performance),
-        "stg_state_averages": G.stg_state_averages(t.state_averages),
-        "stg_ownership": G.stg_ownership(t.ownership),
-    }
-
-
 def data_quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """The fifty declared checks over staging results and marts, one report row each."""
-    t = RawTables(spark, root)
-    return C.check_suite({**staging_models(t), **M.build_marts(t)})
+    """The fifty declared checks over staging results and marts, one report row each.
+
+    Runs the full build (marts written to a fresh run folder) and returns the
+    written check report, so the checks scan the written marts.
+    """
+    return build(spark, root).checks
 
 
 def orphan_staffing_facilities(spark: SparkSession, root: str) -> DataFrame:

@@ -71,3 +71,16 @@ def test_snapshot_keeps_ties_and_null_keys(spark):
     ).withColumn("workdate", F.to_date("workdate")).withColumn("load_dt", F.to_date("load_dt"))
     got = sorted(tuple(r) for r in S.latest_staffing_snapshot(df).select("provnum", "_load_id").collect())
     assert got == [("1", "a_2"), ("1", "b_1"), ("1", "b_1")]
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_staffing_checks_from_month_sums_equal_direct_checks(spark, request, which):
+    from carewatch.operators import marts as M
+    from carewatch.operators import staging as G
+    from carewatch.sources.raw import RawTables
+
+    t = RawTables(spark, request.getfixturevalue(which))
+    direct = C.check_suite({"stg_pbj_staffing": G.stg_pbj_staffing(t.pbj_staffing)},
+                           [c for c in C.DECLARED_CHECKS if c.model == "stg_pbj_staffing"])
+    fused = C.staffing_checks_from_month_sums(M.facility_month_sums(t.pbj_staffing))
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, fused.collect()))
