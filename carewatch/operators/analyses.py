@@ -796,3 +796,8 @@ SELECT r.facility_id, r.state, r.month, r.avg_total_nursing_hprd,
        COALESCE(PERCENT_RANK() OVER (PARTITION BY r.state, r.month ORDER BY r.avg_total_nursing_hprd), 0) AS pct_rank,
        g.state_p25, g.state_median, g.state_p75
 FROM r JOIN g ON r.state IS NOT DISTINCT FROM g.state AND r.month IS NOT DISTINCT FROM g.month"""
+
+OCCUPANCY_TREND_QUARTERLY_SQL = "WITH" + _STAFFING_DAILY_CTE + """
+SELECT facility_id, CAST(date_trunc('quarter', work_date) AS DATE) AS period, AVG(occupancy_rate_pct) AS avg_occupancy_pct,
+       COUNT(*) AS days
+FROM staffing_daily GROUP BY ALL"""

@@ -817,3 +817,13 @@ SELECT facility_id, factor, CAST(flag AS INTEGER) AS flag FROM high_risk_facilit
 UNPIVOT (flag FOR factor IN (risk_low_staffing AS 'Low Staffing', risk_high_turnover AS 'High Turnover',
          risk_low_rating AS 'Low Rating', risk_high_penalties AS 'High Penalties',
          risk_high_readmissions AS 'High Readmissions', risk_abuse_deficiencies AS 'Abuse Deficiencies'))"""
+
+CRITICAL_HIGH_EXTRACT_SQL = "WITH" + _RISK + """
+SELECT facility_id, facility_name, state, overall_rating, reported_total_nursing_hprd, total_nurse_turnover_pct,
+       total_penalties, health_deficiencies, risk_low_staffing, risk_high_turnover, risk_low_rating,
+       risk_high_penalties, risk_high_readmissions, risk_abuse_deficiencies, total_risk_score, risk_category,
+       intervention_priority, state_avg_nursing_hprd, state_avg_turnover_pct
+FROM """ + _RISK_SLICE + """ s WHERE risk_category IN ('Critical Risk', 'High Risk')"""
+
+REPORT_STATES_SQL = "WITH" + _RATIOS + """
+SELECT DISTINCT state FROM staffing_ratios_monthly WHERE state IS NOT NULL"""

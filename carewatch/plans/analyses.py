@@ -111,3 +111,9 @@ def approx_state_hprd_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_active_facilities(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_active_facilities(RawTables(spark, root).pbj_staffing)
+
+
+def occupancy_trend_quarterly(spark: SparkSession, root: str) -> DataFrame:
+    """Mean bed utilisation per facility and calendar quarter."""
+    t = RawTables(spark, root)
+    return A.occupancy_trend(t.pbj_staffing, t.provider_info, grain="quarter")

@@ -184,3 +184,13 @@ def workforce_history(spark: SparkSession, root: str) -> DataFrame:
 
 def facility_risk_checklist(spark: SparkSession, root: str) -> DataFrame:
     return R.facility_risk_checklist(Marts(spark, root).risk)
+
+
+def critical_high_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The risk slice's Critical and High rows, as the risk page exports them."""
+    return R.critical_high_extract(risk_slice(spark, root))
+
+
+def report_states(spark: SparkSession, root: str) -> DataFrame:
+    """States offered by the staffing page filter: distinct non-NULL states of the monthly mart, sorted."""
+    return R.distinct_states(Marts(spark, root).ratios, drop_null=True)

@@ -33,3 +33,10 @@ def sync_run_summary(spark: SparkSession, root: str) -> DataFrame:
 def file_ledger_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest landing per source file id."""
     return Y.file_ledger_latest(Y.replay(_listings(spark, root)))
+
+
+def sync_checkpoint_document(spark: SparkSession, root: str) -> DataFrame:
+    """The sync checkpoint as stored: one record per folder with its last run and a map of file states."""
+    listings = _listings(spark, root)
+    state = Y.checkpoint_state(Y.replay(listings), listings)
+    return Y.checkpoint_document(state)

@@ -43,3 +43,9 @@ def test_approx_quantiles_within_rank_error(spark, request, which):
         assert r.n == n
         assert (vals <= r.value).sum() >= (r.q - 0.01) * n
         assert (vals >= r.value).sum() >= (1 - r.q - 0.01) * n
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_quarterly_occupancy_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(P.occupancy_trend_quarterly(spark, root), duck(root), A.OCCUPANCY_TREND_QUARTERLY_SQL, rel=1e-7)

@@ -23,3 +23,10 @@ def test_report_matches_sql(spark, request, which, name):
     root = request.getfixturevalue(which)
     sql = getattr(R, name.upper() + "_SQL")
     assert_same(getattr(P, name)(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("name", ["critical_high_extract", "report_states"])
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_extra_reports_match_sql(spark, request, which, name):
+    root = request.getfixturevalue(which)
+    assert_same(getattr(P, name)(spark, root), duck(root), getattr(R, name.upper() + "_SQL"))

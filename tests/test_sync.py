@@ -67,3 +67,15 @@ def test_land_files_copies_bytes(spark):
         with open(os.path.join(root, k), "rb") as fh:
             assert fh.read() == c
         assert out[n]["md5"] == hashlib.md5(c).hexdigest() and out[n]["bytes_written"] == len(c)
+
+
+def test_checkpoint_document_holds_every_landed_name(spark, small_root):
+    doc = P.sync_checkpoint_document(spark, small_root).collect()
+    state = P.sync_checkpoint_state(spark, small_root).collect()
+    assert len(doc) == len({r["folder_id"] for r in state})
+    for d in doc:
+        names = {r["name"]: r for r in state if r["folder_id"] == d["folder_id"]}
+        assert set(d["files"]) == set(names)
+        for name, entry in d["files"].items():
+            assert entry["last_key"] == names[name]["last_key"]
+            assert entry["file_id"] == names[name]["file_id"]
