@@ -74,8 +74,14 @@ def load_files(
     tables: tuple[str, ...] = RAW_TABLES,
     load_time: dt.datetime | None = None,
     run_id: str | None = None,
+    by_header: tuple[str, ...] = (),
+    aliases: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Load routed files not yet in the history; return this run's history rows."""
+    """Load routed files not yet in the history; return this run's history rows.
+
+    Files bind to their table's columns by position, or by header name for
+    the tables listed in ``by_header`` (see :func:`carewatch.sources.delivery.bind_by_header`).
+    """
     spark = warehouse.spark
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_id = run_id or f"load_{load_time:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:6]}"
@@ -110,9 +116,12 @@ def load_files(
             )
         if not fresh:
             continue
-        records = V.parse_records(candidates.where(F.col("file_path").isin(fresh))).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        todo_files = candidates.where(F.col("file_path").isin(fresh))
+        if table in by_header:
+            records = V.bind_by_header(V.parse_records(todo_files, keep_header=True), table, aliases)
+        else:
+            records = V.parse_records(todo_files)
+        records = records.persist(StorageLevel.MEMORY_AND_DISK)
         rows, rejected = V.type_records(records, table, load_time)
         rows.write.mode("append").partitionBy("load_dt").parquet(warehouse.path(table))
         rejected.write.mode("append").parquet(warehouse.path("_rejected"))

@@ -50,6 +50,27 @@ def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
     )
 
 
+def list_source_files(spark: SparkSession, root: str, allowlist: tuple[str, ...] = ()) -> DataFrame:
+    """Manifest of the CSV files below ``root``: id (the path), name, modified time and size.
+
+    File contents are not read (the binary source prunes the unused column).
+    A non-empty ``allowlist`` keeps only those exact file names.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .load(root)
+        .select(
+            F.col("path").alias("id"),
+            F.element_at(F.split(F.col("path"), "/"), -1).alias("name"),
+            F.col("modificationTime").alias("modified_time"),
+            F.col("length").alias("size"),
+        )
+    )
+    return files.where(F.col("name").isin(list(allowlist))) if allowlist else files
+
+
 def route(file_path: Column) -> Column:
     """Raw table a landed path belongs to (first whole-path pattern match), else NULL."""
     expr = F.lit(None).cast("string")
@@ -58,7 +79,7 @@ def route(file_path: Column) -> Column:
     return expr
 
 
-def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _tokenize(batches: Iterator[pd.DataFrame], keep_header: bool = False) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, load_dt, content in zip(batch["file_path"], batch["load_dt"], batch["content"]):
             text = bytes(content).decode("utf-8", errors="replace")
@@ -71,6 +92,9 @@ def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     continue
                 if not header_seen:
                     header_seen = True
+                    if keep_header:
+                        out_n.append(0)
+                        out_cells.append(record)
                     continue
                 number += 1
                 out_n.append(number)
@@ -84,13 +108,52 @@ def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"file_path": path, "load_dt": load_dt, "record_number": out_n, "cells": out_cells})
 
 
-def parse_records(files: DataFrame) -> DataFrame:
+def _tokenize_with_header(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _tokenize(batches, keep_header=True)
+
+
+def parse_records(files: DataFrame, keep_header: bool = False) -> DataFrame:
     """One row per data record: file_path, load_dt, record_number (1-based after the header), cells.
 
     Invalid UTF-8 bytes become U+FFFD; ``"`` quotes with ``""`` escapes keep
-    commas and newlines in a cell; blank lines are skipped.
+    commas and newlines in a cell; blank lines are skipped.  With
+    ``keep_header`` each file's header comes first as record number 0.
     """
-    return files.select("file_path", "load_dt", "content").mapInPandas(_tokenize, RECORD_SCHEMA)
+    fn = _tokenize_with_header if keep_header else _tokenize
+    return files.select("file_path", "load_dt", "content").mapInPandas(fn, RECORD_SCHEMA)
+
+
+def normalize_header(name: Column, aliases: dict[str, str] | None = None) -> Column:
+    """Header cell to a column name: trimmed, lower case, other characters as '_', then ``aliases``."""
+    out = F.regexp_replace(F.regexp_replace(F.lower(F.trim(name)), r"[^a-z0-9]+", "_"), r"^_+|_+$", "")
+    for src, dst in (aliases or {}).items():
+        out = F.when(out == src, F.lit(dst)).otherwise(out)
+    return out
+
+
+def bind_by_header(
+    records: DataFrame, table: str, aliases: dict[str, str] | None = None, key_column: str | None = None
+) -> DataFrame:
+    """Reorder each record's cells into ``table``'s column order by its file's header.
+
+    ``records`` come from :func:`parse_records` with ``keep_header=True``.
+    Header names match ignoring case and punctuation, after ``aliases``
+    (normalised header -> column name).  Columns a file lacks become NULL and
+    extra cells are dropped.  Raises ``ValueError`` naming the files whose
+    header does not bind ``key_column`` (default: the table's first column).
+    The result has the positional layout :func:`type_records` expects.
+    """
+    names = [n for n, _ in columns(table)]
+    key_column = key_column or names[0]
+    headers = records.where(F.col("record_number") == 0).select(
+        "file_path", F.transform("cells", lambda h: normalize_header(h, aliases)).alias("_names")
+    )
+    unbound = headers.where(F.array_position("_names", key_column) == 0).select("file_path").collect()
+    if unbound:
+        raise ValueError(f"header does not bind {key_column!r} in: {', '.join(r[0] for r in unbound)}")
+    data = records.where(F.col("record_number") > 0).join(headers, "file_path", "inner")
+    cells = F.array(*[F.get(F.col("cells"), F.array_position("_names", n).cast("int") - 1) for n in names])
+    return data.select("file_path", "load_dt", "record_number", cells.alias("cells"))
 
 
 def _clean(cell: Column) -> Column:

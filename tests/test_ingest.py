@@ -152,3 +152,53 @@ def test_purge_counts_and_rerun(spark, small_root):
         assert first[name]["rows_after"] == df.count() - hit
     again = I.purge_tables({n: pub.read(n) for n in tables}, "2025-01-08", Publisher(spark, "purge-test"))
     assert all(r["rows_removed"] == 0 for r in again.collect())
+
+
+# Made-up file for the test: columns shuffled, spaced and upper-cased, one unknown and one missing column.
+BY_NAME = (
+    b"Penalty Type,  CCN ,Fine-Amount,Provider Name,Extra Col\n"
+    b"Fine,015009,100.50,Oak Home,zzz\n"
+    b"Payment Denial,015010,,Elm Home,yyy\n"
+)
+
+
+def test_bind_by_header(spark):
+    files = _files(spark, [("l/load_dt=2024-10-02/NH_Penalties_x.csv", "2024-10-02", BY_NAME)])
+    bound = V.bind_by_header(V.parse_records(files, keep_header=True), "penalties")
+    rows, rejected = V.type_records(bound, "penalties")
+    got = {r["ccn"]: r for r in rows.collect()}
+    assert rejected.count() == 0
+    assert got["015009"]["fine_amount"] == decimal.Decimal("100.50") and got["015009"]["penalty_type"] == "Fine"
+    assert got["015010"]["provider_name"] == "Elm Home" and got["015010"]["state"] is None
+    assert got["015009"]["_load_id"] == "NH_Penalties_x.csv_1"
+
+
+def test_bind_by_header_requires_the_key(spark):
+    bad = b"provider name,state\nOak,AL\n"
+    files = _files(spark, [("l/load_dt=2024-10-02/NH_Penalties_y.csv", "2024-10-02", bad)])
+    try:
+        V.bind_by_header(V.parse_records(files, keep_header=True), "penalties")
+    except ValueError as exc:
+        assert "NH_Penalties_y.csv" in str(exc)
+    else:
+        raise AssertionError("an unbound key column must fail the load")
+
+
+def test_aliases_bind_renamed_headers(spark):
+    renamed = b"Federal Provider Number,Penalty Type\n015009,Fine\n"
+    files = _files(spark, [("l/load_dt=2024-10-02/NH_Penalties_z.csv", "2024-10-02", renamed)])
+    bound = V.bind_by_header(V.parse_records(files, keep_header=True), "penalties",
+                             aliases={"federal_provider_number": "ccn"})
+    rows, _ = V.type_records(bound, "penalties")
+    assert [(r["ccn"], r["penalty_type"]) for r in rows.collect()] == [("015009", "Fine")]
+
+
+def test_manifest_lists_without_reading(spark):
+    root = tempfile.mkdtemp(prefix="manifest-")
+    for name, body in (("a.csv", b"x\n1\n"), ("b.csv", b"y\n2\n"), ("c.pdf", b"%PDF")):
+        with open(f"{root}/{name}", "wb") as fh:
+            fh.write(body)
+    got = {r["name"]: r["size"] for r in V.list_source_files(spark, root).collect()}
+    assert got == {"a.csv": 4, "b.csv": 4}
+    only = [r["name"] for r in V.list_source_files(spark, root, allowlist=("b.csv",)).collect()]
+    assert only == ["b.csv"]
