@@ -2,7 +2,7 @@
 
 Raw tables only grow: a re-sent delivery adds rows next to the earlier ones.
 :func:`latest_snapshot` keeps, per key, every row of the latest delivery (ties
-kept), using one window partitioned by the key.  :func:`load_history` lists
+kept).  :func:`load_history` lists
 what was loaded into a table during a trailing window.
 """
 
@@ -11,18 +11,30 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_snapshot(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Rows ranked first within their key by ``order``; tied rows all stay.
+def latest_snapshot(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows whose ``order`` columns equal their key's greatest values; tied rows all stay.
 
-    NULL key values group together (per the other key columns), as in
-    ``GROUP BY``.
+    ``order`` columns compare descending, in the order given, with NULL
+    lowest.  The greatest value per key is a ``max`` over a struct -- an
+    aggregate that combines map-side, so a key holding a large share of the
+    rows does not sort in one task -- and rows are kept by a semi join on
+    key and order values (NULL matches NULL), whose skewed partitions adaptive
+    execution splits.  NULL key values group together, as in ``GROUP BY``.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    keys, order = list(keys), list(order)
+    top = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_top")).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], *[F.col(f"_top.{c}").alias(f"_o_{c}") for c in order]
+    )
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & df[k].eqNullSafe(top[f"_k_{k}"])
+    for c in order:
+        cond = cond & df[c].eqNullSafe(top[f"_o_{c}"])
+    return df.join(top, cond, "left_semi")
 
 
 def latest_staffing_snapshot(pbj: DataFrame) -> DataFrame:
@@ -30,7 +42,7 @@ def latest_staffing_snapshot(pbj: DataFrame) -> DataFrame:
     kept = latest_snapshot(
         pbj.select("provnum", "workdate", "_source_file", "_load_id", "load_dt"),
         ["provnum", "workdate"],
-        [F.col("load_dt").desc_nulls_last(), F.col("_source_file").desc_nulls_last()],
+        ["load_dt", "_source_file"],
     )
     return kept.select("provnum", "workdate", "_source_file", "_load_id")
 
@@ -40,11 +52,7 @@ def latest_provider_snapshot(provider: DataFrame) -> DataFrame:
     kept = latest_snapshot(
         provider.select("ccn", "processing_date", "_source_file", "_load_id", "load_dt"),
         ["ccn"],
-        [
-            F.col("processing_date").desc_nulls_last(),
-            F.col("load_dt").desc_nulls_last(),
-            F.col("_source_file").desc_nulls_last(),
-        ],
+        ["processing_date", "load_dt", "_source_file"],
     )
     return kept.select("ccn", "processing_date", "_source_file", "_load_id")
 
