@@ -491,12 +491,13 @@ def state_percentiles(ratios: DataFrame) -> DataFrame:
     )
     keys = ["state", "month"]
     value = "avg_total_nursing_hprd"
-    pct = K.exact_percentiles(rows, keys, value, [0.25, 0.5, 0.75])
+    vr = K.value_ranks(rows, keys, value)
+    pct = K.percentiles_from_ranks(vr, keys, value, [0.25, 0.5, 0.75])
     wide = pct.groupBy(*keys).agg(
         *[F.max(F.when(F.col("p") == p, F.col("percentile"))).alias(name)
           for p, name in ((0.25, "state_p25"), (0.5, "state_median"), (0.75, "state_p75"))]
     )
-    ranks = K.value_ranks(rows, keys, value).select(
+    ranks = vr.select(
         F.col("state").alias("_rs"), F.col("month").alias("_rm"), F.col(value).alias("_rv"),
         F.when(F.col("n") > 1, F.col("n_less") / (F.col("n") - 1)).otherwise(F.lit(0.0)).alias("pct_rank"),
     )

@@ -161,6 +161,30 @@ def exact_percentiles(
     )
 
 
+def percentiles_from_ranks(
+    ranks: DataFrame, groups: Sequence[str], value: str, probabilities: Sequence[float]
+) -> DataFrame:
+    """Percentiles (linear interpolation at p * (n - 1)) read off :func:`value_ranks` output."""
+    groups = list(groups)
+    p = F.explode(F.array(*[F.lit(float(x)) for x in probabilities])).alias("p")
+    expanded = ranks.select("*", p).withColumn("_pos", F.col("p") * (F.col("n") - 1))
+
+    def covers(k: Column) -> Column:
+        return (F.col("n_less") <= k) & (k < F.col("n_less") + F.col("n_equal"))
+
+    lo, hi = F.floor("_pos"), F.ceil("_pos")
+    picked = expanded.where(covers(lo) | covers(hi)).groupBy(*groups, "p").agg(
+        F.max(F.when(covers(lo), F.col(value))).alias("_v_lo"),
+        F.max(F.when(covers(hi), F.col(value))).alias("_v_hi"),
+        F.max("_pos").alias("_pos"),
+        F.max("n").alias("n"),
+    )
+    frac = F.col("_pos") - F.floor("_pos")
+    return picked.select(
+        *groups, "p", (F.col("_v_lo") + frac * (F.col("_v_hi") - F.col("_v_lo"))).alias("percentile"), "n"
+    )
+
+
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, **kw) -> DataFrame:
     """Middle value, or mean of the two middle values, per group: ``groups..., median``."""
     out = exact_percentiles(df, groups, value, [0.5], **kw)

@@ -41,3 +41,12 @@ def test_global_position_is_a_total_order(spark):
     by_pos = {r._position: (r.v, r.g) for r in pos}
     assert [by_pos[i] for i in range(len(pos))] == sorted((r.v, r.g) for r in pos)
     assert {r._n for r in pos} == {len(pos)}
+
+
+def test_percentiles_from_ranks_match_direct(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "g string, v double")
+    vr = K.value_ranks(df, ["g"], "v", buckets=16)
+    a = {(r.g, r.p): r.percentile for r in K.percentiles_from_ranks(vr, ["g"], "v", [0.1, 0.5, 0.9]).collect()}
+    b = {(r.g, r.p): r.percentile for r in K.exact_percentiles(df, ["g"], "v", [0.1, 0.5, 0.9], buckets=16).collect()}
+    assert a == b
