@@ -209,6 +209,45 @@ def type_records(records: DataFrame, table: str, load_time=None) -> tuple[DataFr
     return rows, rejected
 
 
+def normalize_nulls(df: DataFrame) -> DataFrame:
+    """Trim every string column and turn the NULL tokens into NULL."""
+    return df.select(
+        *[_clean(F.col(f"`{f.name}`")).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f"`{f.name}`")
+          for f in df.schema.fields]
+    )
+
+
+def cast_lenient(df: DataFrame, table: str) -> DataFrame:
+    """Cast the text columns of ``table`` to their types; unparsable values become NULL, rows stay."""
+    return df.select(*[_cast(F.col(name), typ).alias(name) for name, typ in columns(table)])
+
+
+def split_bad_rows(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Typed rows whose strict columns all parse, and the rejected rows with the first failing column."""
+    strict = strict_columns(table)
+    bad_column = F.lit(None).cast("string")
+    for name in reversed(strict):
+        typ = dict(columns(table))[name]
+        bad_column = F.when(F.col(name).isNotNull() & _cast(F.col(name), typ).isNull(), F.lit(name)).otherwise(
+            bad_column
+        )
+    flagged = df.withColumn("_bad_column", bad_column)
+    good = cast_lenient(flagged.where(F.col("_bad_column").isNull()), table)
+    return good, flagged.where(F.col("_bad_column").isNotNull())
+
+
+def add_lineage(df: DataFrame, load_time, source_file: Column, record_number: Column) -> DataFrame:
+    """Add ``_load_time``, ``_source_file`` and ``_load_id`` = '<file name>_<record number>'."""
+    file_name = F.element_at(F.split(source_file, "/"), -1)
+    return df.withColumns(
+        {
+            "_load_time": F.lit(load_time).cast("timestamp_ntz"),
+            "_source_file": source_file,
+            "_load_id": F.concat_ws("_", file_name, record_number.cast("string")),
+        }
+    )
+
+
 def routed_files(files: DataFrame, table: str) -> DataFrame:
     """Files whose whole path routes to ``table``."""
     return files.where(route(F.col("file_path")) == table)

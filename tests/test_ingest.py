@@ -202,3 +202,26 @@ def test_manifest_lists_without_reading(spark):
     assert got == {"a.csv": 4, "b.csv": 4}
     only = [r["name"] for r in V.list_source_files(spark, root, allowlist=("b.csv",)).collect()]
     assert only == ["b.csv"]
+
+
+def test_null_tokens_lenient_casts_and_bad_rows(spark):
+    # Made-up claims rows for the test, already split into text cells.
+    cols = [n for n, _ in columns("quality_claims")]
+    base = {c: None for c in cols}
+    rows = [
+        {**base, "ccn": " 015009 ", "measure_code": "521", "adjusted_score": "NA", "processing_date": "2024-02-30"},
+        {**base, "ccn": "015010", "measure_code": "abc", "adjusted_score": "1.5", "provider_name": "---"},
+    ]
+    df = spark.createDataFrame([[r[c] for c in cols] for r in rows], ", ".join(f"{c} string" for c in cols))
+    clean = V.normalize_nulls(df)
+    good, bad = V.split_bad_rows(clean, "quality_claims")
+    g = good.collect()
+    assert [(r["ccn"], r["measure_code"], r["adjusted_score"], r["processing_date"]) for r in g] == [
+        ("015009", 521, None, None)
+    ]
+    b = bad.collect()
+    assert [(r["ccn"], r["_bad_column"], r["provider_name"]) for r in b] == [("015010", "measure_code", None)]
+    lenient = V.cast_lenient(clean, "quality_claims").collect()
+    assert [r["measure_code"] for r in lenient] == [521, None]
+    lined = V.add_lineage(good, dt.datetime(2025, 1, 1), F.lit("x/load_dt=2025-01-01/f.csv"), F.lit(7)).first()
+    assert lined["_load_id"] == "f.csv_7" and lined["_source_file"].endswith("f.csv")

@@ -84,3 +84,17 @@ def test_staffing_checks_from_month_sums_equal_direct_checks(spark, request, whi
                            [c for c in C.DECLARED_CHECKS if c.model == "stg_pbj_staffing"])
     fused = C.staffing_checks_from_month_sums(M.facility_month_sums(t.pbj_staffing))
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, fused.collect()))
+
+
+def test_freshness_and_row_count_checks(spark, small_root):
+    import datetime as dt
+
+    from carewatch.sources.raw import RawTables
+
+    t = RawTables(spark, small_root)
+    newest = t.penalties.agg(F.max("_load_time")).first()[0]
+    fresh = C.check_freshness(t.penalties, newest + dt.timedelta(hours=47), 48).first()
+    stale = C.check_freshness(t.penalties, newest + dt.timedelta(hours=49), 48).first()
+    assert fresh["passed"] and not stale["passed"] and abs(stale["age_hours"] - 49) < 1e-9
+    assert C.check_row_count(t.penalties, 1).first()["passed"]
+    assert not C.check_row_count(t.penalties, 1, 1).first()["passed"]

@@ -94,3 +94,13 @@ def test_completion_stream_triggers_once(spark, small_root):
     got += _run_events(spark, source, os.path.join(scratch, "k"), SA.completion_updates, "append")
     batch = E.completion_triggers(spark.read.parquet(os.path.join(small_root, "object_events.parquet"))).collect()
     assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in batch)
+
+
+def test_arrival_filter_stream_equals_batch(spark, small_root):
+    events = _events_in_arrival_order(small_root)
+    scratch = tempfile.mkdtemp(prefix="stream-arrivals-")
+    source = os.path.join(scratch, "in")
+    write_in_order(events, source, 0, events.num_rows, per_file=10)
+    got = _run_events(spark, source, os.path.join(scratch, "a"), SA.arrivals_stream, "append")
+    batch = E.filter_arrivals(spark.read.parquet(os.path.join(small_root, "object_events.parquet"))).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, batch))
