@@ -65,6 +65,11 @@ def load_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def preview_table(raw: DataFrame, n: int = 10) -> DataFrame:
+    """Any n rows of a raw table, taken in lineage order so the sample is repeatable."""
+    return raw.orderBy("_source_file", "_load_id").limit(n)
+
+
 DEFAULT_BENCHMARK_STATES = ("NATION", "CA", "NY", "TX", "FL")
 
 
