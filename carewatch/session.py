@@ -34,7 +34,13 @@ def recommended_conf() -> dict[str, str]:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a scratch one only if unset."""
+    """Return the session's checkpoint folder.
+
+    The folder named by ``spark.checkpoint.dir`` is used when set.  Only a
+    local-mode session (tests, a laptop) without it gets a scratch folder;
+    on a cluster an unset folder is an error, since executors cannot share a
+    machine-local path.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -42,8 +48,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="carewatch-ckpt-"))
+    else:
+        raise ValueError(f"set spark.checkpoint.dir or {WAREHOUSE_CONF} to a folder shared by the cluster")
     return sc.getCheckpointDir()
 
 
