@@ -802,3 +802,50 @@ OCCUPANCY_TREND_QUARTERLY_SQL = "WITH" + _STAFFING_DAILY_CTE + """
 SELECT facility_id, CAST(date_trunc('quarter', work_date) AS DATE) AS period, AVG(occupancy_rate_pct) AS avg_occupancy_pct,
        COUNT(*) AS days
 FROM staffing_daily GROUP BY ALL"""
+
+
+def owner_portfolios(ownership: DataFrame, risk: DataFrame, occupancy: DataFrame) -> DataFrame:
+    """Per owner organisation: facilities, mean staffing, mean risk score and critical facilities.
+
+    Facility measures are reduced to one row per facility before the join,
+    and the join to owners (a chain may own a large share of facilities) is
+    followed by a map-side combined aggregate, so a dominant owner never
+    gathers raw rows in one task.  Individuals are left out; an owner counts
+    each facility once whatever its number of roles.
+    """
+    owners = (
+        ownership.where(F.col("owner_name").isNotNull() & (F.coalesce(F.col("owner_type"), F.lit("")) != "Individual"))
+        .select("owner_name", F.col("ccn").alias("facility_id"))
+        .distinct()
+    )
+    per_facility_risk = risk.groupBy("facility_id").agg(
+        F.avg("total_risk_score").alias("_risk"),
+        F.max(F.col("risk_category") == "Critical Risk").alias("_critical"),
+        F.avg("overall_rating").alias("_rating"),
+    )
+    per_facility_hprd = occupancy.groupBy("facility_id").agg(F.avg("avg_nursing_hprd").alias("_hprd"))
+    joined = owners.join(per_facility_risk, "facility_id", "left").join(per_facility_hprd, "facility_id", "left")
+    return joined.groupBy("owner_name").agg(
+        F.count(F.lit(1)).alias("facilities"),
+        F.avg("_hprd").alias("avg_nursing_hprd"),
+        F.avg("_risk").alias("avg_risk_score"),
+        F.count_if(F.col("_critical")).alias("critical_facilities"),
+        F.avg("_rating").alias("avg_overall_rating"),
+    )
+
+
+OWNER_PORTFOLIOS_SQL = "WITH" + _RISK_CTE + "," + _OCCUPANCY_CTE + """,
+owners AS (
+  SELECT DISTINCT owner_name, ccn AS facility_id FROM ownership
+  WHERE owner_name IS NOT NULL AND COALESCE(owner_type, '') <> 'Individual'
+),
+fr AS (
+  SELECT facility_id, AVG(total_risk_score) AS risk, MAX(risk_category = 'Critical Risk') AS critical,
+         AVG(overall_rating) AS rating
+  FROM high_risk_facilities GROUP BY facility_id
+),
+fh AS (SELECT facility_id, AVG(avg_nursing_hprd) AS hprd FROM staffing_vs_occupancy GROUP BY facility_id)
+SELECT owner_name, COUNT(*) AS facilities, AVG(hprd) AS avg_nursing_hprd, AVG(risk) AS avg_risk_score,
+       COUNT(*) FILTER (WHERE critical) AS critical_facilities, AVG(rating) AS avg_overall_rating
+FROM owners LEFT JOIN fr USING (facility_id) LEFT JOIN fh USING (facility_id)
+GROUP BY owner_name"""

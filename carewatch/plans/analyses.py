@@ -117,3 +117,10 @@ def occupancy_trend_quarterly(spark: SparkSession, root: str) -> DataFrame:
     """Mean bed utilisation per facility and calendar quarter."""
     t = RawTables(spark, root)
     return A.occupancy_trend(t.pbj_staffing, t.provider_info, grain="quarter")
+
+
+def owner_portfolios(spark: SparkSession, root: str) -> DataFrame:
+    """Staffing and risk of each owner organisation's facilities."""
+    t = RawTables(spark, root)
+    risk = M.high_risk_facilities(quality_scores(t), t.state_averages)
+    return A.owner_portfolios(t.ownership, risk, _occupancy(t))

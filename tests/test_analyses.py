@@ -49,3 +49,9 @@ def test_approx_quantiles_within_rank_error(spark, request, which):
 def test_quarterly_occupancy_matches_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(P.occupancy_trend_quarterly(spark, root), duck(root), A.OCCUPANCY_TREND_QUARTERLY_SQL, rel=1e-7)
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_owner_portfolios_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(P.owner_portfolios(spark, root), duck(root), A.OWNER_PORTFOLIOS_SQL, rel=1e-7)
