@@ -104,3 +104,22 @@ def test_arrival_filter_stream_equals_batch(spark, small_root):
     got = _run_events(spark, source, os.path.join(scratch, "a"), SA.arrivals_stream, "append")
     batch = E.filter_arrivals(spark.read.parquet(os.path.join(small_root, "object_events.parquet"))).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, batch))
+
+
+def test_refresh_on_complete_stream_publishes_each_date_once(spark, small_root):
+    from carewatch.plans.publish import Publisher
+
+    events = _events_in_arrival_order(small_root)
+    scratch = tempfile.mkdtemp(prefix="stream-refresh-")
+    source, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "ckpt")
+    publisher = Publisher(spark, "refresh-stream-test")
+    ledger = publisher.path("_published_dates")
+    third = events.num_rows // 3
+    write_in_order(events, source, 0, third, per_file=max(1, third // 2))
+    SA.refresh_on_complete_stream(SA.event_stream(spark, source), small_root, ledger, ckpt, publisher).awaitTermination()
+    write_in_order(events, source, third, events.num_rows, per_file=max(1, events.num_rows // 3))
+    SA.refresh_on_complete_stream(SA.event_stream(spark, source), small_root, ledger, ckpt, publisher).awaitTermination()
+    published = spark.read.parquet(ledger).collect()
+    batch = E.completion_triggers(spark.read.parquet(os.path.join(small_root, "object_events.parquet"))).collect()
+    assert sorted(tuple(r) for r in published) == sorted(tuple(r) for r in batch)
+    assert spark.read.parquet(publisher.path("mart_high_risk_facilities")).count() > 0
