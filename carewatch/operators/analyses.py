@@ -24,7 +24,7 @@ from carewatch.operators.models import FACILITY_QUALITY_SCORES_CTE as _QUALITY_C
 from carewatch.operators.models import STAFFING_DAILY_CTE as _STAFFING_DAILY_CTE
 from carewatch.operators.models import STATE_TABLE_MAX_ROWS, staffing_hours
 from carewatch.operators.reports import numbered_top
-from carewatch.session import sized_broadcast
+from carewatch.session import materialize, sized_broadcast
 
 
 def _literal_rows(df: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
@@ -50,24 +50,22 @@ SEGMENT_DIMENSIONS = ("state", "ownership_type", "provider_type", "size")
 def staffing_by_segment(daily: DataFrame) -> DataFrame:
     """Staffing statistics by state, ownership type, provider type and size band.
 
-    Each daily row is expanded into its four (dimension, segment) pairs and
-    aggregated once; the exact median comes from the bucketed ranking.
-    ``daily`` is staffing_daily carrying ``provider_type``.
+    The daily rows are projected to the columns used and materialized once;
+    every pass (statistics, median splits, bucket counts, target buckets)
+    expands that narrow copy into its four (dimension, segment) pairs instead
+    of recomputing the daily join.  The exact median comes from the bucketed
+    ranking.
     """
+    narrow = materialize(daily.select(
+        "state", "ownership_type", "provider_type", size_band(F.col("certified_beds")).alias("size"),
+        "total_nursing_hprd", "total_nursing_hours", "daily_census", "rn_hprd", "lpn_hprd", "cna_hprd",
+        "occupancy_rate_pct", "total_contractor_hours",
+    ))
     pairs = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(d).alias("dimension"), seg.cast("string").alias("segment"))
-                for d, seg in (
-                    ("state", F.col("state")),
-                    ("ownership_type", F.col("ownership_type")),
-                    ("provider_type", F.col("provider_type")),
-                    ("size", size_band(F.col("certified_beds"))),
-                )
-            ]
-        )
+        F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("segment"))
+                  for d in SEGMENT_DIMENSIONS])
     ).alias("_seg")
-    long = daily.select(
+    long = narrow.select(
         pairs, "total_nursing_hprd", "total_nursing_hours", "daily_census", "rn_hprd", "lpn_hprd", "cna_hprd",
         "occupancy_rate_pct", "total_contractor_hours",
     ).select("_seg.dimension", "_seg.segment", "*").drop("_seg")
@@ -86,7 +84,7 @@ def staffing_by_segment(daily: DataFrame) -> DataFrame:
         F.sum("total_contractor_hours").alias("_ctr"),
         F.sum("total_nursing_hours").alias("_tot"),
     )
-    median = K.exact_median(long, ["dimension", "segment"], "total_nursing_hprd").select(
+    median = K.exact_median(long, ["dimension", "segment"], "total_nursing_hprd", materialized=True).select(
         F.col("dimension").alias("_d"), F.col("segment").alias("_s"), F.col("median").alias("median_hprd")
     )
     cond = (F.col("dimension") == F.col("_d")) & F.col("segment").eqNullSafe(F.col("_s"))

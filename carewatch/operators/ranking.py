@@ -17,6 +17,9 @@ group are smaller (``n_less``), equal (``n_equal``) and the group size ``n``.
 :func:`exact_percentiles` needs less: it orders only the buckets that hold the
 wanted positions.
 
+Each helper first materializes its narrow input (one checkpoint), so the
+several passes below read it instead of recomputing upstream joins.
+
 The sketch accuracy only has to be finer than the bucket width (rank error
 1/accuracy against 1/buckets): buckets then hold about n/buckets rows each.
 Raise ``buckets`` for groups of billions of rows to keep each bucket's sort small.
@@ -29,6 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carewatch.session import materialize
+
 DEFAULT_BUCKETS = 128
 DEFAULT_ACCURACY = 4_000
 
@@ -66,10 +71,15 @@ def value_ranks(
     value: str,
     buckets: int = DEFAULT_BUCKETS,
     accuracy: int = DEFAULT_ACCURACY,
+    materialized: bool = False,
 ) -> DataFrame:
-    """Per (groups..., value): ``n_less``, ``n_equal`` and group size ``n``. NULL values are ignored."""
+    """Per (groups..., value): ``n_less``, ``n_equal`` and group size ``n``. NULL values are ignored.
+
+    Pass ``materialized=True`` when ``df`` already reads a written table.
+    """
     groups = list(groups)
     values = df.where(F.col(value).isNotNull()).select(*groups, value)
+    values = values if materialized else materialize(values)
     counts = values.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("n_equal"))
     probs = [i / buckets for i in range(1, buckets)]
     if groups:
@@ -102,6 +112,7 @@ def exact_percentiles(
     probabilities: Sequence[float],
     buckets: int = DEFAULT_BUCKETS,
     accuracy: int = DEFAULT_ACCURACY,
+    materialized: bool = False,
 ) -> DataFrame:
     """Per group and p: the percentile by linear interpolation at 0-based position p * (n - 1).
 
@@ -112,6 +123,7 @@ def exact_percentiles(
     """
     groups = list(groups)
     values = df.where(F.col(value).isNotNull()).select(*groups, value)
+    values = values if materialized else materialize(values)
     probs = [i / buckets for i in range(1, buckets)]
     if groups:
         splits = values.groupBy(*groups).agg(F.percentile_approx(value, probs, accuracy).alias("_p"))
@@ -218,6 +230,7 @@ def with_row_position(
     bucket is ever sorted in a task.  ``order_value`` must be non-NULL.
     """
     probs = [i / buckets for i in range(1, buckets)]
+    df = materialize(df)
     split_points = df.agg(F.percentile_approx(order_value, probs, accuracy)).scalar()
     bucketed = _with_bucket(df, order_value, split_points, buckets)
     per_bucket = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))

@@ -93,3 +93,17 @@ def sized_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
         return F.broadcast(df)
     return df
 
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and return a DataFrame reading it.
+
+    Used where one input feeds several passes (for example the ranking
+    steps), so its upstream joins run once; the written copy also cuts the
+    lineage, so a lost executor recomputes from it rather than from the raw
+    tables.  Each call writes a fresh folder that nothing else uses.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
