@@ -64,6 +64,7 @@ STATE_CODES = (
 
 
 def benchmark_category(value: Column, benchmark: Column) -> Column:
+    """At or above the benchmark, at least 90 % of it, or significantly below (NULL included)."""
     return (
         F.when(value >= benchmark, AT_OR_ABOVE)
         .when(value >= benchmark * 0.9, SLIGHTLY_BELOW)
@@ -72,6 +73,7 @@ def benchmark_category(value: Column, benchmark: Column) -> Column:
 
 
 def quality_tier(rating: Column) -> Column:
+    """Quality tier by overall rating: >= 4 High, >= 3 Medium, >= 2 Low, else Very Low."""
     return (
         F.when(rating >= 4, QUALITY_TIERS[0])
         .when(rating >= 3, QUALITY_TIERS[1])
@@ -81,6 +83,7 @@ def quality_tier(rating: Column) -> Column:
 
 
 def staffing_quality_quadrant(hprd: Column, rating: Column) -> Column:
+    """Quadrant from reported HPRD (>= 4.0) and overall rating (>= 4); a NULL gives Low, Low."""
     return (
         F.when((hprd >= 4.0) & (rating >= 4), QUADRANTS[0])
         .when((hprd >= 4.0) & (rating < 4), QUADRANTS[1])
@@ -90,6 +93,7 @@ def staffing_quality_quadrant(hprd: Column, rating: Column) -> Column:
 
 
 def staffing_flexibility(high_minus_low: Column) -> Column:
+    """Flexibility by the high-minus-low-occupancy HPRD gap: > 0.5 High, > 0.2 Medium, else Low."""
     return (
         F.when(high_minus_low > 0.5, FLEXIBILITY[0])
         .when(high_minus_low > 0.2, FLEXIBILITY[1])
@@ -98,6 +102,7 @@ def staffing_flexibility(high_minus_low: Column) -> Column:
 
 
 def occupancy_utilization(avg_occupancy: Column) -> Column:
+    """Utilisation by mean occupancy: >= 85 High, >= 70 Medium, else Low."""
     return (
         F.when(avg_occupancy >= 85, UTILIZATION[0])
         .when(avg_occupancy >= 70, UTILIZATION[1])
@@ -106,6 +111,7 @@ def occupancy_utilization(avg_occupancy: Column) -> Column:
 
 
 def staffing_model(contractor_pct: Column) -> Column:
+    """Staffing model by contractor share: >= 50, >= 25, >= 10, else Employee Only."""
     return (
         F.when(contractor_pct >= 50, STAFFING_MODELS[0])
         .when(contractor_pct >= 25, STAFFING_MODELS[1])
@@ -115,6 +121,7 @@ def staffing_model(contractor_pct: Column) -> Column:
 
 
 def risk_category(score: Column) -> Column:
+    """Risk category by score: >= 4 Critical, 3 High, 2 Medium, 1 Low, 0 Minimal."""
     return (
         F.when(score >= 4, RISK_CATEGORIES[0])
         .when(score == 3, RISK_CATEGORIES[1])
@@ -125,6 +132,7 @@ def risk_category(score: Column) -> Column:
 
 
 def intervention_priority(category: Column) -> Column:
+    """Priority 1, 2, 3 for Critical, High, Medium risk, else 4."""
     return (
         F.when(category == RISK_CATEGORIES[0], 1)
         .when(category == RISK_CATEGORIES[1], 2)

@@ -137,6 +137,7 @@ def occupancy_trend(pbj: DataFrame, provider: DataFrame, grain: str = "month") -
 
 
 def top_throughput(pbj: DataFrame, k: int = 10) -> DataFrame:
+    """Top k facilities by resident days, with mean census and days."""
     per = pbj.where(F.col("mdscensus") > 0).groupBy(F.col("provnum").alias("facility_id")).agg(
         F.sum("mdscensus").alias("resident_days"),
         F.avg("mdscensus").alias("avg_census"),
@@ -146,6 +147,7 @@ def top_throughput(pbj: DataFrame, k: int = 10) -> DataFrame:
 
 
 def lowest_staffed(pbj: DataFrame, k: int = 10) -> DataFrame:
+    """Bottom k facilities by direct-care HPRD (RN + LPN + aide hours per resident day)."""
     per = pbj.where(F.col("mdscensus") > 0).groupBy(F.col("provnum").alias("facility_id")).agg(
         F.sum(_direct_hours()).alias("direct_hours"), F.sum("mdscensus").alias("resident_days")
     )
@@ -181,6 +183,7 @@ OCCUPANCY_BANDS = ("< 70", "70-85", "> 85")
 
 
 def occupancy_bands(occupancy: DataFrame) -> DataFrame:
+    """Facilities and mean HPRD below 70, from 70 to 85, and above 85 percent occupancy."""
     o = F.col("avg_occupancy_pct")
     band = F.when(o < 70, "< 70").when(o <= 85, "70-85").otherwise("> 85")
     return (
@@ -393,6 +396,7 @@ def overtime_proxy(
 
 
 def turnover_by_state(provider: DataFrame) -> DataFrame:
+    """Mean nurse, RN and administrator turnover per state over all provider records."""
     return provider.groupBy("state").agg(
         F.count(F.lit(1)).alias("facilities"),
         F.avg("total_nursing_staff_turnover").alias("avg_nurse_turnover"),
@@ -402,6 +406,7 @@ def turnover_by_state(provider: DataFrame) -> DataFrame:
 
 
 def readmission_rates(claims: DataFrame) -> DataFrame:
+    """Facilities and mean scores of codes 521 and 551 per state."""
     code = F.col("measure_code")
     return claims.where(code.isin(521, 551)).groupBy("state").agg(
         F.count_distinct("ccn").alias("facilities"),

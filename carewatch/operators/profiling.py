@@ -107,6 +107,7 @@ def _cents(c: Column) -> Column:
 
 
 def fines_by_type(penalties: DataFrame) -> DataFrame:
+    """Fined penalties per type: count, total, mean (to cents) and largest fine."""
     out = _fined(penalties).groupBy("penalty_type").agg(
         F.count(F.lit(1)).alias("penalty_count"),
         F.sum("fine_amount").alias("total_fines"),
@@ -117,6 +118,7 @@ def fines_by_type(penalties: DataFrame) -> DataFrame:
 
 
 def top_fined_facilities(penalties: DataFrame, k: int = 10) -> DataFrame:
+    """Top k (ccn, name, state) groups by total fines, with counts and date range."""
     out = _fined(penalties).groupBy("ccn", "provider_name", "state").agg(
         F.count(F.lit(1)).alias("total_penalties"),
         F.sum("fine_amount").alias("total_fine_amount"),
@@ -128,6 +130,7 @@ def top_fined_facilities(penalties: DataFrame, k: int = 10) -> DataFrame:
 
 
 def fines_by_state(penalties: DataFrame) -> DataFrame:
+    """Fined penalties per state: count, facilities fined, total and mean fine."""
     out = _fined(penalties).groupBy("state").agg(
         F.count(F.lit(1)).alias("penalty_count"),
         F.count_distinct("ccn").alias("facilities_with_penalties"),
@@ -138,6 +141,7 @@ def fines_by_state(penalties: DataFrame) -> DataFrame:
 
 
 def provider_overview(provider: DataFrame) -> DataFrame:
+    """Rows, distinct ids, states and ownership types, mean rating, staffing and turnover."""
     return provider.agg(
         F.count(F.lit(1)).alias("total_facilities"),
         F.count_distinct("ccn").alias("unique_ccn"),
@@ -152,6 +156,7 @@ def provider_overview(provider: DataFrame) -> DataFrame:
 
 
 def five_star_facilities(provider: DataFrame, k: int = 10) -> DataFrame:
+    """First k five-star provider records by ccn, source file and load id."""
     return (
         provider.where(F.col("overall_rating") == 5)
         .orderBy(F.col("ccn").asc_nulls_first(), F.col("_source_file").asc_nulls_first(), F.col("_load_id").asc_nulls_first())
@@ -164,6 +169,7 @@ def five_star_facilities(provider: DataFrame, k: int = 10) -> DataFrame:
 
 
 def surveys_by_cycle(surveys: DataFrame) -> DataFrame:
+    """Per inspection cycle: surveys, facilities, mean deficiencies, first and last survey date."""
     out = surveys.groupBy("inspection_cycle").agg(
         F.count(F.lit(1)).alias("survey_count"),
         F.count_distinct("ccn").alias("unique_facilities"),
@@ -199,6 +205,7 @@ def deficiency_categories(surveys: DataFrame) -> DataFrame:
 
 
 def most_deficient_facilities(surveys: DataFrame, k: int = 20) -> DataFrame:
+    """Top k facilities by health plus fire-safety deficiencies (NULL totals first)."""
     health, fire = F.col("total_number_of_health_deficiencies"), F.col("total_number_of_fire_safety_deficiencies")
     out = surveys.groupBy("ccn", "provider_name", "state").agg(
         F.count(F.lit(1)).alias("total_surveys"),
@@ -227,6 +234,7 @@ def owners_by_type(ownership: DataFrame) -> DataFrame:
 
 
 def most_owners(ownership: DataFrame, k: int = 20) -> DataFrame:
+    """Top k facilities by ownership records, with their sorted distinct owner types."""
     out = ownership.groupBy("ccn", "provider_name", "state").agg(
         F.count(F.lit(1)).alias("number_of_owners"),
         F.array_join(F.array_sort(F.collect_set("owner_type")), ", ").alias("owner_types"),
@@ -236,6 +244,7 @@ def most_owners(ownership: DataFrame, k: int = 20) -> DataFrame:
 
 
 def ownership_concentration(ownership: DataFrame, min_owners: int = 5) -> DataFrame:
+    """Facilities with at least ``min_owners`` records, split into individual, corporate and government owners."""
     t = F.col("owner_type")
     out = ownership.groupBy("ccn", "provider_name", "state").agg(
         F.count(F.lit(1)).alias("total_owners"),

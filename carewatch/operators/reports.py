@@ -234,6 +234,7 @@ def quality_slice(
 
 
 def quality_kpis(slice_: DataFrame) -> DataFrame:
+    """Records, mean score, percent High Quality and mean rating of a quality slice."""
     n = F.count(F.lit(1))
     return slice_.agg(
         n.alias("facilities"),
@@ -244,16 +245,19 @@ def quality_kpis(slice_: DataFrame) -> DataFrame:
 
 
 def staffing_quality_matrix(slice_: DataFrame) -> DataFrame:
+    """Records per staffing-quality quadrant, most first."""
     out = slice_.groupBy("staffing_quality_category").agg(F.count(F.lit(1)).alias("facilities"))
     return out.orderBy(F.col("facilities").desc(), F.col("staffing_quality_category").asc_nulls_last())
 
 
 def rating_distribution(slice_: DataFrame) -> DataFrame:
+    """Records per overall rating, ascending."""
     out = slice_.groupBy("overall_rating").agg(F.count(F.lit(1)).alias("facilities"))
     return out.orderBy("overall_rating")
 
 
 def quality_tier_stats(slice_: DataFrame) -> DataFrame:
+    """Per quality tier: records and mean score, rating, staffing, readmission, deficiencies, penalties."""
     return slice_.groupBy("quality_tier").agg(
         F.count(F.lit(1)).alias("facilities"),
         F.avg("composite_quality_score").alias("avg_score"),
@@ -274,6 +278,7 @@ def workforce_slice(workforce: DataFrame, models: Iterable[str] = (), state: str
 
 
 def workforce_kpis(slice_: DataFrame) -> DataFrame:
+    """Distinct facilities, mean of facility mean shares, and total hours of a workforce slice."""
     per_facility = slice_.groupBy("facility_id").agg(
         F.avg("employee_pct").alias("e"), F.avg("contractor_pct").alias("c"), F.sum("total_nursing_hours").alias("h")
     )
@@ -287,15 +292,18 @@ def workforce_kpis(slice_: DataFrame) -> DataFrame:
 
 
 def staffing_model_latest(slice_: DataFrame) -> DataFrame:
+    """Rows per staffing model in the slice's latest month."""
     latest = latest_rows(slice_, "month")
     return latest.groupBy("staffing_model").agg(F.count(F.lit(1)).alias("facility_months"))
 
 
 def staffing_model_trend(slice_: DataFrame) -> DataFrame:
+    """Rows per month and staffing model."""
     return slice_.groupBy("month", "staffing_model").agg(F.count(F.lit(1)).alias("facility_months"))
 
 
 def workforce_trend(slice_: DataFrame) -> DataFrame:
+    """Per month: mean employee and contractor shares and summed hours."""
     return slice_.groupBy("month").agg(
         F.avg("employee_pct").alias("avg_employee_pct"),
         F.avg("contractor_pct").alias("avg_contractor_pct"),
@@ -305,6 +313,7 @@ def workforce_trend(slice_: DataFrame) -> DataFrame:
 
 
 def workforce_by_state(slice_: DataFrame, k: int = 20) -> DataFrame:
+    """Top k states by mean contractor share, with mean employee share and facilities."""
     per_state = slice_.where(F.col("state").isNotNull()).groupBy("state").agg(
         F.avg("employee_pct").alias("avg_employee_pct"),
         F.avg("contractor_pct").alias("avg_contractor_pct"),
@@ -314,6 +323,7 @@ def workforce_by_state(slice_: DataFrame, k: int = 20) -> DataFrame:
 
 
 def staffing_model_stats(slice_: DataFrame) -> DataFrame:
+    """Per staffing model: facilities, mean shares, hour totals and contractor cost premium."""
     out = slice_.groupBy("staffing_model").agg(
         F.count_distinct("facility_id").alias("facilities"),
         F.avg("employee_pct").alias("avg_employee_pct"),
@@ -375,6 +385,7 @@ def risk_slice(
 
 
 def risk_kpis(slice_: DataFrame) -> DataFrame:
+    """Records, critical count and share, mean score and first-priority count of a risk slice."""
     n = F.count(F.lit(1))
     critical = F.count_if(F.col("risk_category") == "Critical Risk")
     return slice_.agg(
@@ -410,6 +421,7 @@ def risk_breakdowns(slice_: DataFrame) -> DataFrame:
 
 
 def top_risk_facilities(slice_: DataFrame, k: int = 20) -> DataFrame:
+    """Top k records of a risk slice by score, with deterministic tie-breaks."""
     order = [
         F.col("total_risk_score").desc(),
         F.col("intervention_priority").asc(),
@@ -427,6 +439,7 @@ def top_risk_facilities(slice_: DataFrame, k: int = 20) -> DataFrame:
 
 
 def risk_by_state(slice_: DataFrame, k: int = 20) -> DataFrame:
+    """Top k states of a risk slice by mean risk score, with record and critical counts."""
     per_state = slice_.where(F.col("state").isNotNull()).groupBy("state").agg(
         F.count(F.lit(1)).alias("facilities"),
         F.avg("total_risk_score").alias("avg_risk_score"),
@@ -436,6 +449,7 @@ def risk_by_state(slice_: DataFrame, k: int = 20) -> DataFrame:
 
 
 def risk_category_stats(slice_: DataFrame) -> DataFrame:
+    """Per risk category: count, means and the low-staffing and abuse flag totals."""
     return slice_.groupBy("risk_category").agg(
         F.count(F.lit(1)).alias("facilities"),
         F.avg("total_risk_score").alias("avg_risk_score"),

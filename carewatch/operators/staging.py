@@ -126,6 +126,7 @@ def stg_quality_claims(raw: DataFrame) -> DataFrame:
 
 
 def stg_vbp_performance(raw: DataFrame) -> DataFrame:
+    """Value-based purchasing results: ranking, scores, multiplier and readmission rates."""
     return raw.select(
         F.col("ccn").alias("facility_id"),
         F.col("provider_name").alias("facility_name"),
@@ -142,6 +143,7 @@ def stg_vbp_performance(raw: DataFrame) -> DataFrame:
 
 
 def stg_state_averages(raw: DataFrame) -> DataFrame:
+    """State (and NATION) benchmarks: staffing, turnover and fine averages."""
     return raw.select(
         F.col("state_or_nation").alias("state"),
         F.col("reported_total_nurse_staffing_hours_per_resident_per_day").alias("avg_total_nursing_hprd"),
@@ -158,6 +160,7 @@ def stg_state_averages(raw: DataFrame) -> DataFrame:
 
 
 def stg_penalties(raw: DataFrame) -> DataFrame:
+    """Penalties: date, type, fine and payment-denial terms."""
     return raw.select(
         F.col("ccn").alias("facility_id"),
         F.col("provider_name").alias("facility_name"),
@@ -173,6 +176,7 @@ def stg_penalties(raw: DataFrame) -> DataFrame:
 
 
 def stg_survey_summary(raw: DataFrame) -> DataFrame:
+    """Inspections: cycle, dates, deficiency totals and four category counts."""
     return raw.select(
         F.col("ccn").alias("facility_id"),
         "inspection_cycle",
@@ -190,6 +194,7 @@ def stg_survey_summary(raw: DataFrame) -> DataFrame:
 
 
 def stg_ownership(raw: DataFrame) -> DataFrame:
+    """Ownership: role, type, name, percentage and association text."""
     return raw.select(
         F.col("ccn").alias("facility_id"),
         F.col("provider_name").alias("facility_name"),

@@ -32,6 +32,7 @@ def utc_date(ts: Column) -> Column:
 
 
 def landing_key(run_started_at: Column, name: Column) -> Column:
+    """Landing key 'load_dt=<UTC date of the run>/<name>'."""
     return F.concat(F.lit("load_dt="), F.date_format(utc_date(run_started_at), "yyyy-MM-dd"), F.lit("/"), name)
 
 

@@ -16,6 +16,7 @@ from carewatch.sources.raw import RawTables
 
 
 def quality_scores(t: RawTables) -> DataFrame:
+    """Facility quality scores of a folder's raw tables."""
     return N.facility_quality_scores(t.provider_info, t.quality_claims, t.penalties, t.survey_summary)
 
 

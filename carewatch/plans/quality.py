@@ -26,20 +26,24 @@ def data_quality_suite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_staffing_facilities(spark: SparkSession, root: str) -> DataFrame:
+    """Staffing facility ids without a provider record (relationship check)."""
     t = RawTables(spark, root)
     return C.orphan_staffing_facilities(t.pbj_staffing, t.provider_info)
 
 
 def raw_table_health(spark: SparkSession, root: str) -> DataFrame:
+    """Row-count and freshness checks on the eight raw tables."""
     t = RawTables(spark, root)
     return C.raw_table_health({name: t.table(name) for name in RAW_TABLES}, HEALTH_AS_OF, max_age_hours=48)
 
 
 def latest_staffing_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Staffing rows of the latest delivery per facility and work date."""
     return S.latest_staffing_snapshot(RawTables(spark, root).pbj_staffing)
 
 
 def latest_provider_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Provider rows of the latest snapshot per facility."""
     return S.latest_provider_snapshot(RawTables(spark, root).provider_info)
 
 
@@ -53,13 +57,16 @@ def _metrics(t: RawTables) -> DataFrame:
 
 
 def facility_metrics_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Draft facility-month metrics with claims outcomes."""
     return _metrics(RawTables(spark, root))
 
 
 def staffing_calculations(spark: SparkSession, root: str) -> DataFrame:
+    """Draft facility-month staffing against a state mean computed from the data."""
     return D.staffing_calculations(_metrics(RawTables(spark, root)))
 
 
 def draft_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Draft facility-month quality score and tier."""
     t = RawTables(spark, root)
     return D.draft_quality_scores(_metrics(t), t.penalties)

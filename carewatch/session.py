@@ -79,6 +79,7 @@ def local_path(path: str) -> str:
 
 
 def is_local_path(path: str) -> bool:
+    """Whether a path names the local file system."""
     return "://" not in path or path.startswith("file:")
 
 

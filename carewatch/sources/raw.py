@@ -29,6 +29,7 @@ LINEAGE_COLUMNS = ("_load_time", "_source_file", "_load_id")
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -36,6 +36,7 @@ EVENT_SCHEMA = (
 
 
 def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of notification events stored as Parquet below ``source_dir``."""
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
