@@ -1,8 +1,9 @@
 """Loading delivered CSV files into the raw tables, incrementally and idempotently.
 
 A raw warehouse folder holds one Parquet table per raw table (partitioned by
-``load_dt``), a quarantine table of rejected records (``_rejected``) and a
-load history (``_load_history``: one row per loaded file).  A run:
+``load_dt``), quarantined records (``_rejected/<table>``) and a load history
+(``_load_history``: one row per loaded file).  The tables of one run load as
+concurrent jobs, each writing only its own folders.  A run:
 
 1. lists the routed files that the history does not hold yet;
 2. parses them once (persisted for the run) and types each table's records;
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +67,8 @@ class RawWarehouse:
         return _read_or_empty(self.spark, self.path("_load_history"), HISTORY_SCHEMA)
 
     def rejected(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.path("_rejected"), REJECTED_SCHEMA)
+        """Quarantined records of every table (one folder per table, so loads can run concurrently)."""
+        return _read_or_empty(self.spark, self.path("_rejected/*"), REJECTED_SCHEMA)
 
 
 def load_files(
@@ -96,8 +99,7 @@ def load_files(
     for row in todo:
         by_table.setdefault(row["raw_table"], []).append(row["file_path"])
 
-    history_parts = []
-    for table, paths in by_table.items():
+    def load_table(table: str, paths: list[str]) -> list[tuple]:
         # Files whose rows reached the table in an interrupted run are recorded, not reloaded.
         existing = (
             warehouse.table(table)
@@ -107,15 +109,10 @@ def load_files(
             .collect()
         )
         landed = {r["file_path"]: r["rows_loaded"] for r in existing}
+        out = [(table, p, n, None, load_time, run_id) for p, n in landed.items()]
         fresh = [p for p in paths if p not in landed]
-        if landed:
-            history_parts.append(
-                spark.createDataFrame(
-                    [(table, p, n, None, load_time, run_id) for p, n in landed.items()], HISTORY_SCHEMA
-                )
-            )
         if not fresh:
-            continue
+            return out
         todo_files = candidates.where(F.col("file_path").isin(fresh))
         if table in by_header:
             records = V.bind_by_header(V.parse_records(todo_files, keep_header=True), table, aliases)
@@ -124,7 +121,7 @@ def load_files(
         records = records.persist(StorageLevel.MEMORY_AND_DISK)
         rows, rejected = V.type_records(records, table, load_time)
         rows.write.mode("append").partitionBy("load_dt").parquet(warehouse.path(table))
-        rejected.write.mode("append").parquet(warehouse.path("_rejected"))
+        rejected.write.mode("append").parquet(warehouse.path(f"_rejected/{table}"))
         per_file = (
             spark.createDataFrame([(p,) for p in fresh], "file_path string")
             .join(
@@ -134,16 +131,19 @@ def load_files(
             )
             .join(rejected.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_rejected")), "file_path", "left")
             .select(
-                F.lit(table).alias("raw_table"),
                 "file_path",
                 F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
                 F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
-                F.lit(load_time).cast("timestamp_ntz").alias("load_time"),
-                F.lit(run_id).alias("run_id"),
             )
+            .collect()  # one row per file
         )
-        history_parts.append(spark.createDataFrame(per_file.collect(), HISTORY_SCHEMA))
         records.unpersist()
+        return out + [(table, r["file_path"], r["rows_loaded"], r["rows_rejected"], load_time, run_id) for r in per_file]
+
+    # Tables load independently: run them as concurrent jobs, then record the history once.
+    with ThreadPoolExecutor(max_workers=max(1, len(by_table))) as pool:
+        results = list(pool.map(lambda item: load_table(*item), by_table.items()))
+    history_parts = [spark.createDataFrame(r, HISTORY_SCHEMA) for r in results if r]
 
     run_history = history_parts[0]
     for part in history_parts[1:]:

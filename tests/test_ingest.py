@@ -225,3 +225,16 @@ def test_null_tokens_lenient_casts_and_bad_rows(spark):
     assert [r["measure_code"] for r in lenient] == [521, None]
     lined = V.add_lineage(good, dt.datetime(2025, 1, 1), F.lit("x/load_dt=2025-01-01/f.csv"), F.lit(7)).first()
     assert lined["_load_id"] == "f.csv_7" and lined["_source_file"].endswith("f.csv")
+
+
+def test_rejected_records_are_quarantined_per_table(spark):
+    wh = _warehouse(spark)
+    files = _files(spark, [
+        ("l/load_dt=2024-10-02/NH_QualityMsr_Claims_q.csv", "2024-10-02", CLAIMS),
+        ("l/load_dt=2024-10-02/NH_Penalties_q.csv", "2024-10-02", PENALTIES),
+    ])
+    run = {r["file_path"]: r for r in I.load_files(wh, files).collect()}
+    assert run["l/load_dt=2024-10-02/NH_QualityMsr_Claims_q.csv"]["rows_rejected"] == 2
+    assert run["l/load_dt=2024-10-02/NH_Penalties_q.csv"]["rows_loaded"] == 4
+    bad = sorted((r["record_number"], r["column_name"]) for r in wh.rejected().collect())
+    assert bad == [(2, "adjusted_score"), (3, "measure_code")]
