@@ -79,3 +79,24 @@ def test_checkpoint_document_holds_every_landed_name(spark, small_root):
         for name, entry in d["files"].items():
             assert entry["last_key"] == names[name]["last_key"]
             assert entry["file_id"] == names[name]["file_id"]
+
+
+def test_hourly_runs_write_ledgers_and_checkpoint_like_the_replay(spark, small_root):
+    listings = spark.read.parquet(os.path.join(small_root, "drive_listings.parquet"))
+    runs = [r["run_id"] for r in listings.select("run_id", "run_started_at").distinct()
+            .orderBy("run_started_at", "run_id").limit(6).collect()]
+    state_root = tempfile.mkdtemp(prefix="sync-state-")
+    got = []
+    for run in runs:
+        got += [(r["run_id"], r["name"], r["action"]) for r in P.sync_run(spark, listings.where(F.col("run_id") == run),
+                                                                          state_root).collect()]
+    subset = listings.where(F.col("run_id").isin(runs))
+    want = [(r["run_id"], r["name"], r["action"]) for r in Y.replay(subset).collect()]
+    assert sorted(got) == sorted(want)
+    ledger = spark.read.parquet(os.path.join(state_root, "file_ledger"))
+    assert ledger.count() == sum(1 for _, _, a in want if a != "unchanged")
+    events = Y.run_ledger(spark.read.parquet(os.path.join(state_root, "run_events"))).collect()
+    assert {r["execution_id"] for r in events} == set(runs) and {r["status"] for r in events} == {"SUCCESS"}
+    stored = {(r["folder_id"], r["name"]): r["last_key"] for r in P.current_checkpoint(spark, state_root).collect()}
+    replayed = {(r["folder_id"], r["name"]): r["last_key"] for r in Y.checkpoint_state(Y.replay(subset), subset).collect()}
+    assert stored == replayed
