@@ -40,3 +40,11 @@ def test_materialize_round_trip(spark):
     copy = materialize(df)
     assert sorted(map(tuple, copy.collect())) == sorted(map(tuple, df.collect()))
     assert "Scan parquet" in plan_text(copy)
+
+
+def test_command_line_lists_and_runs_a_query(spark, small_root, capsys):
+    from carewatch.__main__ import jobs, main
+
+    assert {"staffing_ratios_monthly", "risk_kpis", "owner_portfolios"} <= set(jobs())
+    assert main(["query", "risk_kpis", small_root, "--rows", "1"]) == 0
+    assert "critical_pct" in capsys.readouterr().out
