@@ -3,15 +3,16 @@
 * :func:`arrivals_stream` -- stateless filtering and routing (same code as batch).
 * :func:`completeness_updates` -- per (bucket, delivery date) state of each
   object's latest created/deleted event; emits the updated completeness row.
-* :func:`debounce_updates` -- per object the distinct created events seen;
-  emits the object's full accepted list, so a late event is placed by time.
+* :func:`debounce_updates` -- per object the created events not yet passed
+  by the watermark plus the last accepted time before it; emits a decision
+  per open event, so a late event is placed by time.
 * :func:`completion_updates` -- per delivery date, the event that first
   completed it (emitted once).
 * :func:`refresh_on_complete_stream` -- refreshes the marts in ``foreachBatch``
   for newly completed dates, recording published dates after each refresh.
 
-State per key is bounded by the objects of one delivery date or the events
-of one object.
+State per key is bounded by the objects of one delivery date, or by the
+events of one object within the watermark's lateness.
 """
 
 from __future__ import annotations
@@ -82,34 +83,64 @@ def completeness_updates(events: DataFrame) -> DataFrame:
     )
 
 
-DEBOUNCE_SCHEMA = "bucket string, key string, accepted_ids array<string>, accepted_times array<timestamp>"
+DEBOUNCE_SCHEMA = "bucket string, key string, id string, time timestamp, accepted boolean"
 
 
-def debounce_updates(events: DataFrame, gap_minutes: float = 5) -> DataFrame:
-    """Per object touched by a micro-batch, its complete accepted list (update mode)."""
+def _settle(open_events: dict, anchor, watermark_us: int, gap_us: int):
+    """Decide every open event from ``anchor``; drop those older than the watermark into a new anchor."""
+    last = anchor
+    decisions, settled_last = [], anchor
+    for i, t in sorted(open_events.items(), key=lambda kv: (kv[1], kv[0])):
+        ok = last is None or t - last >= gap_us
+        if ok:
+            last = t
+        decisions.append((i, t, ok))
+        if t < watermark_us and ok:
+            settled_last = t
+    remaining = {i: t for i, t in open_events.items() if t >= watermark_us}
+    return decisions, remaining, settled_last
+
+
+def debounce_updates(events: DataFrame, gap_minutes: float = 5, lateness: str = "1 day") -> DataFrame:
+    """Per object touched by a micro-batch, the decision for each of its still-open events (update mode).
+
+    Events are placed by time, so a late event can change decisions of later
+    events; the latest emitted row per event id is its decision.  Once the
+    event-time watermark (``lateness`` behind the newest event) passes an
+    event, its decision is final: it leaves the state, which keeps only the
+    last accepted time before the watermark and the open events.  Events
+    older than the watermark when they arrive are dropped, as in any
+    watermarked stream.
+    """
     gap_us = int(gap_minutes * 60 * 1_000_000)
-    created = events.where(F.col("detail_type") == E.CREATED).select(
-        "id", E.bucket_col().alias("bucket"), E.key_col().alias("key"), "time"
+    created = (
+        events.where(F.col("detail_type") == E.CREATED)
+        .select("id", E.bucket_col().alias("bucket"), E.key_col().alias("key"), "time")
+        .withWatermark("time", lateness)
     )
 
     def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        seen = E.state_from_json(state.get[0]) if state.exists else {}
-        for pdf in pdfs:
-            for i, t in zip(pdf["id"], pdf["time"]):
-                seen.setdefault(str(i), int(pd.Timestamp(t).value // 1000))
-        state.update((E.state_json(seen),))
-        accepted = E.debounce_step([(t, i) for i, t in seen.items()], gap_us)
+        stored = E.state_from_json(state.get[0]) if state.exists else {"anchor": None, "open": {}}
+        watermark_us = int(state.getCurrentWatermarkMs()) * 1000
+        open_events = stored["open"]
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                for i, t in zip(pdf["id"], pdf["time"]):
+                    us = int(pd.Timestamp(t).value // 1000)
+                    if us >= watermark_us:
+                        open_events.setdefault(str(i), us)
+        decisions, remaining, anchor = _settle(open_events, stored["anchor"], watermark_us, gap_us)
+        state.update((E.state_json({"anchor": anchor, "open": remaining}),))
+        if remaining:
+            state.setTimeoutTimestamp(max(remaining.values()) // 1000 + 1)
         yield pd.DataFrame(
-            [{
-                "bucket": key[0],
-                "key": key[1],
-                "accepted_ids": [i for _, i in accepted],
-                "accepted_times": [pd.Timestamp(t, unit="us") for t, _ in accepted],
-            }]
+            [{"bucket": key[0], "key": key[1], "id": i, "time": pd.Timestamp(t, unit="us"), "accepted": ok}
+             for i, t, ok in decisions],
+            columns=["bucket", "key", "id", "time", "accepted"],
         )
 
     return created.groupBy("bucket", "key").applyInPandasWithState(
-        step, DEBOUNCE_SCHEMA, "seen string", "update", GroupStateTimeout.NoTimeout
+        step, DEBOUNCE_SCHEMA, "state string", "update", GroupStateTimeout.EventTimeTimeout
     )
 
 

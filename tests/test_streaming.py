@@ -70,18 +70,21 @@ def test_completeness_and_debounce_streams_equal_batch(spark, small_root):
     half = events.num_rows // 2
     write_in_order(events, source, 0, half, per_file=4)
     out_c = _run_events(spark, source, os.path.join(scratch, "c"), SA.completeness_updates, "update")
-    out_d = _run_events(spark, source, os.path.join(scratch, "d"), SA.debounce_updates, "update")
+
+    def debounce(ev):
+        return SA.debounce_updates(ev, lateness="3650 days")
+
+    out_d = _run_events(spark, source, os.path.join(scratch, "d"), debounce, "update")
     write_in_order(events, source, half, events.num_rows, per_file=4)
     out_c += _run_events(spark, source, os.path.join(scratch, "c"), SA.completeness_updates, "update")
-    out_d += _run_events(spark, source, os.path.join(scratch, "d"), SA.debounce_updates, "update")
+    out_d += _run_events(spark, source, os.path.join(scratch, "d"), debounce, "update")
 
     batch_events = spark.read.parquet(os.path.join(small_root, "object_events.parquet"))
     final_c = {(r["bucket"], r["load_dt"]): tuple(r) for r in out_c}
     want_c = {(r["bucket"], r["load_dt"]): tuple(r) for r in E.delivery_completeness(batch_events).collect()}
     assert final_c == want_c
-    final_d = {(r["bucket"], r["key"]): set(r["accepted_ids"]) for r in out_d}
-    accepted = {i for ids in final_d.values() for i in ids}
-    assert accepted == {r["id"] for r in E.debounce_arrivals(batch_events).collect()}
+    latest = {r["id"]: r["accepted"] for r in out_d}
+    assert {i for i, ok in latest.items() if ok} == {r["id"] for r in E.debounce_arrivals(batch_events).collect()}
 
 
 def test_completion_stream_triggers_once(spark, small_root):
@@ -123,3 +126,32 @@ def test_refresh_on_complete_stream_publishes_each_date_once(spark, small_root):
     batch = E.completion_triggers(spark.read.parquet(os.path.join(small_root, "object_events.parquet"))).collect()
     assert sorted(tuple(r) for r in published) == sorted(tuple(r) for r in batch)
     assert spark.read.parquet(publisher.path("mart_high_risk_facilities")).count() > 0
+
+
+def test_debounce_stream_settles_old_events_with_a_short_watermark(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    t0 = dt.datetime(2025, 1, 1)
+    gaps = [0, 3, 6, 9, 20, 21, 26, 40, 44, 49, 53, 70]  # minutes; made-up arrivals of one object
+    rows = [{"id": f"e{n:02d}", "detail_type": E.CREATED, "time": t0 + dt.timedelta(minutes=m),
+             "received_at": t0 + dt.timedelta(minutes=m),
+             "detail": {"bucket": {"name": "nh-landing-x"},
+                        "object": {"key": "landing/drive_sync/load_dt=2025-01-01/a.csv"}}} for n, m in enumerate(gaps)]
+    table = pa.Table.from_pylist(rows)
+    scratch = tempfile.mkdtemp(prefix="stream-settle-")
+    source = os.path.join(scratch, "in")
+    write_in_order(table, source, 0, table.num_rows, per_file=2)
+    spark_events = spark.createDataFrame(table.to_pandas())
+    out = []
+
+    def keep(batch, _):
+        out.extend(batch.collect())
+
+    reader = spark.readStream.schema(spark_events.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    q = (SA.debounce_updates(reader, lateness="10 minutes").writeStream.outputMode("update").foreachBatch(keep)
+         .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    latest = {r["id"]: r["accepted"] for r in out}
+    assert {i for i, ok in latest.items() if ok} == {r["id"] for r in E.debounce_arrivals(spark_events).collect()}
