@@ -69,12 +69,13 @@ def _completeness_row(bucket, load_dt, matched: list[str]) -> dict:
 
 def completeness_updates(events: DataFrame) -> DataFrame:
     """Updated completeness row per (bucket, delivery date) touched by a micro-batch (update mode)."""
-    ev = E.delivery_events(events)
+    ev = E.delivery_events(events).withColumn("_us", F.unix_micros("time"))
 
     def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         objects = E.state_from_json(state.get[0]) if state.exists else {}
         for pdf in pdfs:
-            E.completeness_step(objects, pdf)
+            for k, us, i, kind in zip(pdf["key"], pdf["_us"], pdf["id"], pdf["detail_type"]):
+                E.fold_event(objects, k, int(us), str(i), kind)
         state.update((E.state_json(objects),))
         yield pd.DataFrame([_completeness_row(key[0], key[1], E.matched_datasets(objects))])
 
@@ -115,7 +116,8 @@ def debounce_updates(events: DataFrame, gap_minutes: float = 5, lateness: str =
     gap_us = int(gap_minutes * 60 * 1_000_000)
     created = (
         events.where(F.col("detail_type") == E.CREATED)
-        .select("id", E.bucket_col().alias("bucket"), E.key_col().alias("key"), "time")
+        .select("id", E.bucket_col().alias("bucket"), E.key_col().alias("key"), "time",
+                F.unix_micros("time").alias("_us"))
         .withWatermark("time", lateness)
     )
 
@@ -125,16 +127,15 @@ def debounce_updates(events: DataFrame, gap_minutes: float = 5, lateness: str =
         open_events = stored["open"]
         if not state.hasTimedOut:
             for pdf in pdfs:
-                for i, t in zip(pdf["id"], pdf["time"]):
-                    us = int(pd.Timestamp(t).value // 1000)
-                    if us >= watermark_us:
-                        open_events.setdefault(str(i), us)
+                for i, us in zip(pdf["id"], pdf["_us"]):
+                    if int(us) >= watermark_us:
+                        open_events.setdefault(str(i), int(us))
         decisions, remaining, anchor = _settle(open_events, stored["anchor"], watermark_us, gap_us)
         state.update((E.state_json({"anchor": anchor, "open": remaining}),))
         if remaining:
             state.setTimeoutTimestamp(max(remaining.values()) // 1000 + 1)
         yield pd.DataFrame(
-            [{"bucket": key[0], "key": key[1], "id": i, "time": pd.Timestamp(t, unit="us"), "accepted": ok}
+            [{"bucket": key[0], "key": key[1], "id": i, "time": pd.Timestamp(t, unit="us", tz="UTC"), "accepted": ok}
              for i, t, ok in decisions],
             columns=["bucket", "key", "id", "time", "accepted"],
         )
@@ -149,7 +150,7 @@ TRIGGER_SCHEMA = "bucket string, load_dt date, completed_at timestamp, completed
 
 def completion_updates(events: DataFrame) -> DataFrame:
     """The completing event of each delivery date, emitted once (events in arrival order per batch)."""
-    ev = E.delivery_events(events)
+    ev = E.delivery_events(events).withColumn("_us", F.unix_micros("time"))
 
     def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         stored = E.state_from_json(state.get[0]) if state.exists else {"done": False, "objects": {}}
@@ -157,9 +158,9 @@ def completion_updates(events: DataFrame) -> DataFrame:
             return
         objects = stored["objects"]
         batch = pd.concat(list(pdfs)).sort_values(["received_at", "id"], kind="mergesort")
-        for k, t, i, kind, received in zip(batch["key"], batch["time"], batch["id"], batch["detail_type"],
-                                           batch["received_at"]):
-            E.fold_event(objects, k, int(pd.Timestamp(t).value // 1000), str(i), kind)
+        for k, us, i, kind, received in zip(batch["key"], batch["_us"], batch["id"], batch["detail_type"],
+                                            batch["received_at"]):
+            E.fold_event(objects, k, int(us), str(i), kind)
             if kind == E.CREATED and len(E.matched_datasets(objects)) == len(E.DATASETS):
                 state.update((E.state_json({"done": True, "objects": {}}),))
                 yield pd.DataFrame(
