@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carewatch.functions.times import ntz_literal
+
 
 def latest_snapshot(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Rows whose ``order`` columns equal their key's greatest values; tied rows all stay.
@@ -64,7 +66,7 @@ def load_history(raw: DataFrame, hours: float = 1, as_of: dt.datetime | Column |
     elif isinstance(as_of, Column):
         end = as_of
     else:
-        end = F.lit(as_of).cast("timestamp_ntz")
+        end = ntz_literal(as_of)
     start = end - F.make_dt_interval(secs=F.lit(float(hours * 3600)))
     window = raw.where((F.col("_load_time") >= start) & (F.col("_load_time") <= end))
     return window.groupBy("_source_file").agg(

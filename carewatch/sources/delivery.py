@@ -22,8 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carewatch.functions.times import ntz_literal
 from carewatch.sources.schemas import FILE_PATTERNS, columns, strict_columns
 
+
 # Cell texts that mean NULL, after trimming.
 NULL_TOKENS = ("NULL", "null", "", "NA", "N/A", "---")
 
@@ -190,7 +192,7 @@ def type_records(records: DataFrame, table: str, load_time=None) -> tuple[DataFr
         first_bad = F.when(cond, F.lit(name)).otherwise(first_bad)
         bad_text = F.when(cond, F.col(f"_t_{name}")).otherwise(bad_text)
     checked = staged.withColumns({"_bad_column": first_bad, "_bad_text": bad_text})
-    when = F.current_timestamp() if load_time is None else F.lit(load_time)
+    when = F.localtimestamp() if load_time is None else ntz_literal(load_time)
     file_name = F.element_at(F.split(F.col("file_path"), "/"), -1)
     rows = checked.where(F.col("_bad_column").isNull()).select(
         *[typed[name].alias(name) for name, _ in cols],
@@ -241,7 +243,7 @@ def add_lineage(df: DataFrame, load_time, source_file: Column, record_number: Co
     file_name = F.element_at(F.split(source_file, "/"), -1)
     return df.withColumns(
         {
-            "_load_time": F.lit(load_time).cast("timestamp_ntz"),
+            "_load_time": ntz_literal(load_time),
             "_source_file": source_file,
             "_load_id": F.concat_ws("_", file_name, record_number.cast("string")),
         }
