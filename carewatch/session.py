@@ -95,7 +95,6 @@ def sized_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return df
 
 
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet below the checkpoint folder and return a DataFrame reading it.
 
