@@ -166,7 +166,26 @@ def staffing_occupancy_fit(occupancy: DataFrame) -> DataFrame:
         F.when(F.col("state").isNotNull(), F.array(F.lit("ALL"), F.col("state"))).otherwise(F.array(F.lit("ALL")))
     ).alias("group_name")
     long = pts.select(groups, x, y)
-    ranked = K.with_mean_rank(K.with_mean_rank(long, ["group_name"], x, "_rx"), ["group_name"], y, "_ry")
+    # Rank both variables in one pass: stack them, rank per (group, variable), join the ranks back.
+    stacked = long.select(
+        "group_name",
+        F.explode(F.array(F.struct(F.lit("x").alias("var"), F.col(x).alias("v")),
+                          F.struct(F.lit("y").alias("var"), F.col(y).alias("v")))).alias("_s"),
+    ).select("group_name", "_s.var", "_s.v")
+    vr = K.value_ranks(stacked, ["group_name", "var"], "v").select(
+        "group_name", "var", "v", (F.col("n_less") + (F.col("n_equal") + 1) / 2.0).alias("_rank")
+    )
+
+    def ranks_of(var: str, column: str, name: str) -> DataFrame:
+        return vr.where(F.col("var") == var).select(
+            F.col("group_name").alias(f"_g{name}"), F.col("v").alias(f"_v{name}"), F.col("_rank").alias(name)
+        )
+
+    rx, ry = ranks_of("x", x, "_rx"), ranks_of("y", y, "_ry")
+    ranked = (
+        long.join(rx, (F.col("group_name") == F.col("_g_rx")) & (F.col(x) == F.col("_v_rx")), "left")
+        .join(ry, (F.col("group_name") == F.col("_g_ry")) & (F.col(y) == F.col("_v_ry")), "left")
+    )
     out = ranked.groupBy("group_name").agg(
         F.count(F.lit(1)).alias("n"),
         pearson(F.col(y), F.col(x)).alias("pearson_r"),
