@@ -5,6 +5,8 @@ import pytest
 from carewatch.operators import marts as M
 from carewatch.operators import models as N
 from carewatch.plans import models as P
+from carewatch.plans import refresh as RF
+from carewatch.sources.raw import RawTables
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -26,3 +28,10 @@ CASES = [
 def test_model_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_full_build_writes_all_marts_and_checks(spark, small_root):
+    sizes = {r["mart"]: r["row_count"] for r in RF.refresh_marts(spark, small_root).collect()}
+    assert sizes == {name: df.count() for name, df in M.build_marts(RawTables(spark, small_root)).items()}
+    report = RF.build(spark, small_root).checks.collect()
+    assert len(report) == 50 and {r["model"] for r in report} >= set(M.MART_NAMES)
