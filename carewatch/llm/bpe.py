@@ -29,7 +29,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewatch.llm.text_arrays import SubstringHashes, blocks, byte_column, ragged, word_spans
+from carewatch.llm.text_arrays import SubstringHashes, blocks, byte_column, ragged, slices, word_spans
 
 #: Bytes with a printable character of their own in byte-level vocabularies.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -279,7 +279,7 @@ def encode_decode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", te
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(tokenizer)
         numbers, tokens = [b"%d " % i for i in range(len(bpe.tokens))], [(t + " ").encode("utf-8") for t in bpe.tokens]
-        for batch in batches:
+        for batch in slices(batches, 1):
             counts, renderings = bpe.encode_texts(batch.column(1), numbers, tokens)
             digest = [pa.array([hashlib.sha256(text[:-1]).hexdigest() for text in texts], pa.string()) for texts in renderings]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), *digest], ["id", "n_tokens", "ids_sha256", "decoded_sha256"])

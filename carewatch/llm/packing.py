@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carewatch.llm.bpe import encoder, ship_tokenizer
+from carewatch.llm.text_arrays import slices
 from carewatch.session import materialize
 
 CAPACITY = 2048
@@ -121,7 +122,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, w
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, task = encoder(tokenizer), TaskContext.get().partitionId()
         table, end, seen = [i.to_bytes(4, "little") for i in range(len(bpe.tokens))], end_id.to_bytes(4, "little"), np.zeros(capacity + 1, dtype=np.int64)
-        for batch in batches:
+        for batch in slices(batches, 1):
             rows, pieces = [], []
             for row, ids in enumerate(bpe.encode_texts(batch.column(1), table)[1][0]):
                 ids += end

@@ -7,7 +7,7 @@ Python call per word.  NULL texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -47,9 +47,16 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = min(last, n)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of words (runs without ASCII white space), and each text's first word number (with a last sentinel)."""
-    inside = ~IS_SPACE[data]
+def slices(batches: Iterable[pa.RecordBatch], column: int, size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so that memory stays bounded when texts are long."""
+    for batch in batches:
+        for first, last in blocks(byte_column(batch.column(column))[1], size):
+            yield batch.slice(first, last - first)
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of words (runs without separator bytes), and each text's first word number (with a last sentinel)."""
+    inside = ~separators[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
