@@ -30,6 +30,10 @@ CELLS = 128
 #: Documents with a common shingle that one task compares with one another; larger groups are split into pairs of parts.
 GROUP = 1024
 
+#: Sweeps that connect most of a group of copies before all its pairs are judged, and the others that each sweep pairs a document with.
+SWEEPS = 2
+NEIGHBOURS = 8
+
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's shingles of ``words`` words; a shorter text is one shingle, one without words has none."""
@@ -85,7 +89,7 @@ def prefixes(texts: DataFrame, frequent: np.ndarray, words: int, percent: int) -
     return texts.mapInArrow(rows, "doc bigint, n bigint, profile binary, rare array<bigint>, lowest array<int>, highest array<int>")
 
 
-def _whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Sorted rows in tables that never cut a run of equal keys, and for each row the first row of its run."""
 
     def firsts(table: pa.Table) -> np.ndarray:
@@ -110,30 +114,32 @@ def _whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
         yield table, firsts(table)
 
 
-def candidate_pairs(grouped: DataFrame, percent: int, hubs_only: bool) -> DataFrame:
+def candidate_pairs(grouped: DataFrame, percent: int, sweep: int | None = None) -> DataFrame:
     """Pairs ``a`` < ``b`` of documents with a common prefix shingle that may be similar and are in different components.
 
-    With ``hubs_only``, each document is paired only with the first of its group.
+    A numbered ``sweep`` pairs each document only with a few others of its
+    group, which differ from sweep to sweep; without one, all pairs are judged.
     Sizes, the places of the common shingle and the profiles all bound what two
     sets can have in common; no similar pair fails these bounds everywhere.
     """
+    place = F.xxhash64("doc", F.lit(sweep or 0))
     parts = F.ceil(F.col("group_size") / GROUP).cast("int")
-    own = F.pmod(F.xxhash64("doc"), parts).cast("int")
-    others = F.explode(F.sequence(F.lit(0), parts - 1))
-    split = grouped.withColumn("part", F.lit(0) if hubs_only else own).withColumn("other", F.lit(0) if hubs_only else others)
+    own = F.pmod(F.shiftright(place, 20), parts).cast("int")
+    split = grouped.withColumns({"place": place, "part": own})
+    split = split.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)) if sweep is None else F.col("part"))
     keyed = split.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     keys = ["shingle", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, first in _whole_runs(batches, keys):
+        for table, first in whole_runs(batches, keys):
             doc, n, pos, component, part, low, high = (table.column(c).to_numpy() for c in ("doc", "n", "pos", "component", "part", "low", "high"))
             profile = np.frombuffer(b"".join(table.column("profile").to_pylist()), dtype=np.uint8).reshape(-1, CELLS)
-            before = np.minimum(np.arange(len(first)) - first, 1 if hubs_only else len(first))
+            before = np.minimum(np.arange(len(first)) - first, len(first) if sweep is None else NEIGHBOURS)
             sums, at = np.concatenate([[0], np.cumsum(before)]), 0
             while at < len(first):
                 upto = max(at + 1, int(np.searchsorted(sums, sums[at] + 200_000, side="right")) - 1)
                 y = np.repeat(np.arange(at, upto), before[at:upto])
-                x = ragged(first[at:upto], before[at:upto])
+                x = ragged(np.arange(at, upto) - before[at:upto], before[at:upto])
                 at = upto
                 different = (100 - percent) * (n[x] + n[y]) // (100 + percent)
                 keep = (component[x] != component[y]) & (pos[x] + pos[y] <= different) & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y]))
@@ -144,7 +150,7 @@ def candidate_pairs(grouped: DataFrame, percent: int, hubs_only: bool) -> DataFr
                 pairs = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)], axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    dealt = keyed.repartition(*keys).sortWithinPartitions(*keys, "n", "doc")
+    dealt = keyed.repartition(*keys).sortWithinPartitions(*keys, "place")
     return dealt.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
@@ -198,11 +204,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     places = found.select("doc", F.posexplode("rare").alias("pos", "shingle"))
     places = places.withColumn("group_size", F.count("*").over(Window.partitionBy("shingle"))).where("group_size > 1")
     grouped = materialize(places).join(found.select("doc", "n", "profile"), "doc")
-    links = verified(candidate_pairs(grouped.withColumn("component", F.col("doc")), percent, hubs_only=True), found, texts, words, percent)
-    known = connected_components(links)
-    settled = grouped.join(known.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    more = verified(candidate_pairs(settled, percent, hubs_only=False), found, texts, words, percent)
-    groups = connected_components(links.unionAll(more))
+    settled, links = grouped.withColumn("component", F.col("doc")), None
+    for sweep in [*range(SWEEPS), None]:
+        more = verified(candidate_pairs(settled, percent, sweep), found, texts, words, percent)
+        links = more if links is None else links.unionAll(more)
+        groups = connected_components(links)
+        settled = grouped.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     sizes = found.select(F.col("doc").alias("first"), F.col("n").alias("n_shingles")).distinct()
     every = members.join(sizes, "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
     group = F.when(F.col("n_shingles") == 0, F.col("doc")).otherwise(F.coalesce("component", "first"))
