@@ -161,7 +161,8 @@ def lowest_staffed(pbj: DataFrame, k: int = 10) -> DataFrame:
 def staffing_occupancy_fit(occupancy: DataFrame) -> DataFrame:
     """Pearson and Spearman r, least-squares line and t statistic, overall ('ALL') and per state."""
     x, y = "avg_occupancy_pct", "avg_nursing_hprd"
-    pts = occupancy.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select("state", x, y)
+    # Written once: the ranks are joined back on equal doubles, which a second computation may not give.
+    pts = materialize(occupancy.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select("state", x, y))
     groups = F.explode(
         F.when(F.col("state").isNotNull(), F.array(F.lit("ALL"), F.col("state"))).otherwise(F.array(F.lit("ALL")))
     ).alias("group_name")
@@ -508,9 +509,10 @@ def best_performers(risk_factors: DataFrame, k: int = 10) -> DataFrame:
 
 def state_percentiles(ratios: DataFrame) -> DataFrame:
     """State-month quartiles of monthly HPRD and each facility-month's percentile rank."""
-    rows = ratios.where(F.col("avg_total_nursing_hprd").isNotNull()).select(
+    # Written once: the ranks are joined back on equal doubles, which a second computation may not give.
+    rows = materialize(ratios.where(F.col("avg_total_nursing_hprd").isNotNull()).select(
         "facility_id", "state", "month", "avg_total_nursing_hprd"
-    )
+    ))
     keys = ["state", "month"]
     value = "avg_total_nursing_hprd"
     vr = K.value_ranks(rows, keys, value)

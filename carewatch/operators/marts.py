@@ -53,6 +53,9 @@ def facility_month_sums(pbj: DataFrame) -> DataFrame:
         F.sum("total_employee_hours").alias("employee_hours"),
         F.sum("total_contractor_hours").alias("contractor_hours"),
         F.count_if(F.col("total_nursing_hours") < 0).alias("negative_hours_days"),
+        F.count_if(F.col("total_nursing_hours").isNull()).alias("no_hours_days"),
+        F.count_if(census.isNull()).alias("no_census_days"),
+        F.count_if(census < 0).alias("negative_census_days"),
     )
 
 

@@ -205,6 +205,7 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, **kw) -> Data
 
 def with_mean_rank(df: DataFrame, groups: Sequence[str], value: str, rank_col: str, **kw) -> DataFrame:
     """Adds the 1-based rank of ``value`` within its group, ties given their mean rank."""
+    df = materialize(df)  # ranks are joined back on equal values, so both sides must read the same copy
     vr = value_ranks(df, groups, value, **kw).select(
         *groups, value, (F.col("n_less") + (F.col("n_equal") + 1) / 2.0).alias(rank_col)
     )
@@ -213,6 +214,7 @@ def with_mean_rank(df: DataFrame, groups: Sequence[str], value: str, rank_col: s
 
 def with_min_rank(df: DataFrame, groups: Sequence[str], value: str, **kw) -> DataFrame:
     """Adds ``rank_lt`` (rows in the group with a smaller value) and group size ``n``."""
+    df = materialize(df)  # as in with_mean_rank
     vr = value_ranks(df, groups, value, **kw).select(*groups, value, F.col("n_less").alias("rank_lt"), "n")
     return join_null_safe(df, vr, [*groups, value], "left")
 

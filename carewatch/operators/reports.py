@@ -510,7 +510,7 @@ def facility_profile(risk: DataFrame, quality: DataFrame, occupancy: DataFrame,
 
 
 def _two_decimals(c: str) -> Column:
-    return F.coalesce(F.format_string("%.2f", F.col(c)), F.lit("N/A"))
+    return F.when(F.col(c).isNotNull(), F.format_string("%.2f", F.col(c))).otherwise("N/A")
 
 
 def staffing_history(ratios: DataFrame, ids=None, n: int = 12) -> DataFrame:

@@ -128,5 +128,5 @@ def sync_run(
         event("SUCCESS", len(names), names)
         return classified
     except Exception as exc:
-        event("FAILED", error=str(exc)[:2000])
+        event("FAILED", error=str(exc))
         raise

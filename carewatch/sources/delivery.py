@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -82,6 +83,7 @@ def route(file_path: Column) -> Column:
 
 
 def _tokenize(batches: Iterator[pd.DataFrame], keep_header: bool = False) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)  # a cell may be as long as its file
     for batch in batches:
         for path, load_dt, content in zip(batch["file_path"], batch["load_dt"], batch["content"]):
             text = bytes(content).decode("utf-8", errors="replace")
@@ -163,11 +165,17 @@ def _clean(cell: Column) -> Column:
     return F.when(~trimmed.isin(list(NULL_TOKENS)), trimmed)
 
 
+#: A number as delivered: digits with an optional sign, point and exponent; no NaN, Infinity or type suffix.
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _cast(text: Column, typ: str) -> Column:
     if typ == "string":
         return text
     if typ == "date":
         return F.try_to_date(text, "yyyy-MM-dd")
+    if typ.startswith(("double", "float", "decimal", "int", "bigint", "smallint", "tinyint")):
+        return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(typ))
     return text.try_cast(typ)
 
 
