@@ -25,6 +25,9 @@ MOST_REMOVED = 40
 #: The end of a sentence; closing quotes and brackets may follow.
 SENTENCE_END = r"""[.!?:;…。！？।]["'”’»)\]]*\s*$"""
 
+#: A line that holds a finished sentence passes even if it ends in a number or a name.
+SENTENCE_WITHIN = r"[\p{L}\p{N}][.!?…。！？।]\s"
+
 #: A line with more symbols than this for every ten words is markup, not prose.
 SYMBOLS_PER_TEN_WORDS = 5
 
@@ -41,7 +44,7 @@ BOILERPLATE = (
 
 def line_fails(line: Column) -> Column:
     """Whether a line breaks the punctuation, navigation or boilerplate rule; lines without a word never do."""
-    unfinished = ~F.substring(line, -12, 12).rlike(SENTENCE_END)
+    unfinished = ~F.substring(line, -12, 12).rlike(SENTENCE_END) & ~line.rlike(SENTENCE_WITHIN)
     markup = 10 * F.regexp_count(line, F.lit(SYMBOLS)) > SYMBOLS_PER_TEN_WORDS * F.regexp_count(line, F.lit(SPACE)) + SYMBOLS_PER_TEN_WORDS
     links = F.regexp_count(line, F.lit(MENU_SEPARATORS))
     menu = (links >= 3) & (F.length(line) <= 40 * (links + 1))
