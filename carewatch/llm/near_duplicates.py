@@ -206,7 +206,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     grouped = materialize(places).join(found.select("doc", "n", "profile"), "doc")
     settled, links = grouped.withColumn("component", F.col("doc")), None
     for sweep in [*range(SWEEPS), None]:
-        more = verified(candidate_pairs(settled, percent, sweep), found, texts, words, percent)
+        # Small groups have few pairs: they need no sweep, which saves shuffling them each time.
+        judged = settled if sweep is None else settled.where(F.col("group_size") > 2 * NEIGHBOURS)
+        more = verified(candidate_pairs(judged, percent, sweep), found, texts, words, percent)
         links = more if links is None else links.unionAll(more)
         groups = connected_components(links)
         settled = grouped.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
