@@ -24,8 +24,8 @@ from carewatch.session import materialize
 #: So many of the most frequent shingles are put last in the first order.  This bounds what tasks share; it never changes a result.
 FREQUENT = 1 << 17
 
-#: Counters of a set's profile: its shingles by hash, for a cheap bound on what two sets have in common.
-CELLS = 128
+#: Counters of a set's profile: its shingles by hash, each counted modulo 16, for a cheap bound on what two sets have in common.
+CELLS = 64
 
 #: Documents with a common shingle that one task compares with one another; larger groups are split into pairs of parts.
 GROUP = 1024
@@ -79,9 +79,10 @@ def prefixes(texts: DataFrame, frequent: np.ndarray, words: int, percent: int) -
                 place = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
                 late = np.where(known[place] == found, rank[place], 0) if len(known) else np.zeros(len(found), dtype=np.int64)
                 rare = found[np.lexsort((mix(found), late))[:prefix]] if len(found) else found
-                profile = np.minimum(np.bincount((found & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8)
-                top = (found >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                out.append((len(found), profile.tobytes(), rare.view(np.int64), top[:prefix], top[::-1][:prefix]))
+                cells = (np.bincount((found & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS) & 15).astype(np.uint8)
+                profile = cells[::2] | cells[1::2] << 4
+                top = ((found >> np.uint64(32)) ^ np.uint64(1 << 31)).astype(np.uint32).view(np.int32)  # in order as signed numbers
+                out.append((len(found), profile.tobytes(), rare.view(np.int64), top[:prefix], ~top[::-1][:prefix]))
             columns = zip(*out, strict=True) if out else [[]] * 5
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["doc", "n", "profile", "rare", "lowest", "highest"])
 
@@ -125,15 +126,17 @@ def candidate_pairs(grouped: DataFrame, percent: int, sweep: int | None = None)
     place = F.xxhash64("doc", F.lit(sweep or 0))
     parts = F.ceil(F.col("group_size") / GROUP).cast("int")
     own = F.pmod(F.shiftright(place, 20), parts).cast("int")
-    split = grouped.withColumns({"place": place, "part": own})
+    split = grouped.withColumn("part", own)
     split = split.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)) if sweep is None else F.col("part"))
     keyed = split.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     keys = ["shingle", "low", "high"]
+    keyed = keyed.select(*keys, "part", "doc", "n", "pos", "component", "profile")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, first in whole_runs(batches, keys):
             doc, n, pos, component, part, low, high = (table.column(c).to_numpy() for c in ("doc", "n", "pos", "component", "part", "low", "high"))
-            profile = np.frombuffer(b"".join(table.column("profile").to_pylist()), dtype=np.uint8).reshape(-1, CELLS)
+            packed = np.frombuffer(b"".join(table.column("profile").to_pylist()), dtype=np.uint8).reshape(-1, CELLS // 2)
+            profile = np.concatenate([packed & 15, packed >> 4], axis=1)
             before = np.minimum(np.arange(len(first)) - first, len(first) if sweep is None else NEIGHBOURS)
             sums, at = np.concatenate([[0], np.cumsum(before)]), 0
             while at < len(first):
@@ -145,28 +148,54 @@ def candidate_pairs(grouped: DataFrame, percent: int, sweep: int | None = None)
                 keep = (component[x] != component[y]) & (pos[x] + pos[y] <= different) & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y]))
                 keep &= (part[x] != part[y]) | (low[x] == high[x])
                 x, y, different = x[keep], y[keep], different[keep]
-                apart = np.abs(profile[x].astype(np.int16) - profile[y]).sum(axis=1)
+                apart = (profile[x] - profile[y]) & 15
+                apart = np.minimum(apart, 16 - apart).sum(axis=1)
                 x, y = doc[x[apart <= different]], doc[y[apart <= different]]
                 pairs = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)], axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    dealt = keyed.repartition(*keys).sortWithinPartitions(*keys, "place")
+    dealt = keyed.repartition(*keys).withColumn("place", place).sortWithinPartitions(*keys, "place")
     return dealt.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """How many shingles two sets at least do not share, by the sorted prefixes of both under one order."""
+    end = min(x[-1], y[-1])  # up to here both prefixes are all that their sets hold
+    both = np.concatenate([np.unique(p[: np.searchsorted(p, end, side="right")]) for p in (x, y)])
+    both.sort()
+    return len(both) - 2 * int((both[1:] == both[:-1]).sum())
+
+
 def verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs that also share prefix shingles under the other orders and whose whole sets are similar."""
-    orders = docs.select("doc", "lowest", "highest")
-    left, right = (orders.select(F.col("doc").alias(c), F.col("lowest").alias(f"low_{c}"), F.col("highest").alias(f"high_{c}")) for c in "ab")
+
+    def ends(found: DataFrame) -> DataFrame:
+        return found.select(F.col("a").alias("doc")).unionAll(found.select(F.col("b").alias("doc"))).distinct()
+
+    pairs = materialize(pairs)
+    orders = materialize(docs.select("doc", "n", "lowest", "highest").join(ends(pairs), "doc", "left_semi"))
+    left, right = (orders.select(F.col("doc").alias(c), F.col("n").alias(f"n_{c}"), F.col("lowest").alias(f"low_{c}"), F.col("highest").alias(f"high_{c}")) for c in "ab")
     shared = pairs.join(left, "a").join(right, "b").where(F.arrays_overlap("low_a", "low_b") & F.arrays_overlap("high_a", "high_b"))
-    chosen = materialize(shared.select("a", "b"))
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            n = (batch.column(2).to_numpy() + batch.column(3).to_numpy()).tolist()
+            for i, size in enumerate(n):
+                low_a, low_b, high_a, high_b = (batch.column(c)[i].values.to_numpy() for c in range(4, 8))
+                low, high = least_difference(low_a, low_b), least_difference(high_a, high_b)
+                separate = min(low_a[-1], low_b[-1]) < ~min(high_a[-1], high_b[-1])
+                keep.append((100 + percent) * (low + high if separate else max(low, high)) <= (100 - percent) * size)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    ordered = shared.select("a", "b", "n_a", "n_b", "low_a", "low_b", "high_a", "high_b")
+    chosen = materialize(ordered.mapInArrow(bounded, "a bigint, b bigint"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1, 8 << 20):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary())], ["doc", "shingles"])
 
-    needed = materialize(chosen.select(F.col("a").alias("doc")).unionAll(chosen.select(F.col("b").alias("doc"))).distinct())
-    sets = materialize(texts.join(needed, "doc", "left_semi").mapInArrow(whole, "doc bigint, shingles binary"))
+    sets = materialize(texts.join(materialize(ends(chosen)), "doc", "left_semi").mapInArrow(whole, "doc bigint, shingles binary"))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
 
     places = found.select("doc", F.posexplode("rare").alias("pos", "shingle"))
     places = places.withColumn("group_size", F.count("*").over(Window.partitionBy("shingle"))).where("group_size > 1")
-    grouped = materialize(places).join(found.select("doc", "n", "profile"), "doc")
+    grouped = materialize(places.join(found.select("doc", "n", "profile"), "doc"))
     settled, links = grouped.withColumn("component", F.col("doc")), None
     for sweep in [*range(SWEEPS), None]:
         # Small groups have few pairs: they need no sweep, which saves shuffling them each time.
