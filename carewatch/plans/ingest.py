@@ -1,7 +1,7 @@
 """Loading delivered CSV files into the raw tables, incrementally and idempotently.
 
 A raw warehouse folder holds one Parquet table per raw table (partitioned by
-``load_dt``), quarantined records (``_rejected/<table>``) and a load history
+run and ``load_dt``), quarantined records (``_rejected/<table>``) and a load history
 (``_load_history``: one row per loaded file).  The tables of one run load as
 concurrent jobs, each writing only its own folders.  A run:
 
@@ -9,9 +9,9 @@ concurrent jobs, each writing only its own folders.  A run:
 2. parses them once (persisted for the run) and types each table's records;
 3. appends rows and rejects, and only then appends the history rows.
 
-A rerun over the same files therefore adds nothing.  If a run stopped after
-its data commit but before its history commit, the next run finds those
-files' rows already in the table and records them instead of loading again.
+A rerun over the same files therefore adds nothing.  Readers see only the rows
+of runs in the history, so what a stopped run left behind never shows, and the
+next run loads its files again in full.
 """
 
 from __future__ import annotations
@@ -60,15 +60,19 @@ class RawWarehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _recorded(self, rows: DataFrame) -> DataFrame:
+        """Rows of runs that reached the history."""
+        return rows.join(self.history().select("run_id").distinct(), "run_id", "left_semi").drop("run_id")
+
     def table(self, name: str) -> DataFrame:
-        return _read_or_empty(self.spark, self.path(name), _table_ddl(name))
+        return self._recorded(_read_or_empty(self.spark, self.path(name), f"{_table_ddl(name)}, run_id string"))
 
     def history(self) -> DataFrame:
         return _read_or_empty(self.spark, self.path("_load_history"), HISTORY_SCHEMA)
 
     def rejected(self) -> DataFrame:
         """Quarantined records of every table (one folder per table, so loads can run concurrently)."""
-        return _read_or_empty(self.spark, self.path("_rejected/*"), REJECTED_SCHEMA)
+        return self._recorded(_read_or_empty(self.spark, self.path("_rejected/*"), f"{REJECTED_SCHEMA}, run_id string"))
 
 
 def load_files(
@@ -84,10 +88,12 @@ def load_files(
 
     Files bind to their table's columns by position, or by header name for
     the tables listed in ``by_header`` (see :func:`carewatch.sources.delivery.bind_by_header`).
+    A given ``run_id`` gets a suffix of its own, so that a repeated run never
+    shares its name with the rows of a stopped one.
     """
     spark = warehouse.spark
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    run_id = run_id or f"load_{load_time:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:6]}"
+    run_id = f"{run_id or f'load_{load_time:%Y%m%d_%H%M%S}'}_{uuid.uuid4().hex[:12]}"
     known = warehouse.history().select("file_path")
     routed = files.withColumn("raw_table", V.route(F.col("file_path"))).where(F.col("raw_table").isin(list(tables)))
     candidates = routed.join(known, "file_path", "left_anti")
@@ -100,30 +106,18 @@ def load_files(
         by_table.setdefault(row["raw_table"], []).append(row["file_path"])
 
     def load_table(table: str, paths: list[str]) -> list[tuple]:
-        # Files whose rows reached the table in an interrupted run are recorded, not reloaded.
-        existing = (
-            warehouse.table(table)
-            .where(F.col("_source_file").isin(paths))
-            .groupBy(F.col("_source_file").alias("file_path"))
-            .agg(F.count(F.lit(1)).alias("rows_loaded"))
-            .collect()
-        )
-        landed = {r["file_path"]: r["rows_loaded"] for r in existing}
-        out = [(table, p, n, None, load_time, run_id) for p, n in landed.items()]
-        fresh = [p for p in paths if p not in landed]
-        if not fresh:
-            return out
-        todo_files = candidates.where(F.col("file_path").isin(fresh))
+        todo_files = candidates.where(F.col("file_path").isin(paths))
         if table in by_header:
             records = V.bind_by_header(V.parse_records(todo_files, keep_header=True), table, aliases)
         else:
             records = V.parse_records(todo_files)
         records = records.persist(StorageLevel.MEMORY_AND_DISK)
         rows, rejected = V.type_records(records, table, load_time)
-        rows.write.mode("append").partitionBy("load_dt").parquet(warehouse.path(table))
-        rejected.write.mode("append").parquet(warehouse.path(f"_rejected/{table}"))
+        run = F.lit(run_id).alias("run_id")
+        rows.select("*", run).write.mode("append").partitionBy("run_id", "load_dt").parquet(warehouse.path(table))
+        rejected.select("*", run).write.mode("append").parquet(warehouse.path(f"_rejected/{table}"))
         per_file = (
-            spark.createDataFrame([(p,) for p in fresh], "file_path string")
+            spark.createDataFrame([(p,) for p in paths], "file_path string")
             .join(
                 rows.groupBy(F.col("_source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("rows_loaded")),
                 "file_path",
@@ -138,7 +132,7 @@ def load_files(
             .collect()  # one row per file
         )
         records.unpersist()
-        return out + [(table, r["file_path"], r["rows_loaded"], r["rows_rejected"], load_time, run_id) for r in per_file]
+        return [(table, r["file_path"], r["rows_loaded"], r["rows_rejected"], load_time, run_id) for r in per_file]
 
     # Tables load independently: run them as concurrent jobs, then record the history once.
     with ThreadPoolExecutor(max_workers=max(1, len(by_table))) as pool:

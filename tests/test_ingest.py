@@ -129,16 +129,18 @@ def test_rerun_adds_nothing_and_history_counts(spark, small_root):
     assert per_table == n_rows
 
 
-def test_interrupted_run_is_recorded_not_reloaded(spark, small_root):
+def test_files_of_a_stopped_run_are_loaded_again_in_full(spark, small_root):
     wh = _warehouse(spark)
     files = RawTables(spark, small_root).csv_deliveries.where(F.col("file_path").contains("Penalties"))
-    records = V.parse_records(files)
-    rows, _ = V.type_records(records, "penalties")
-    rows.write.mode("append").partitionBy("load_dt").parquet(wh.path("penalties"))  # data committed, history not
-    before = wh.table("penalties").count()
-    run = I.load_files(wh, files)
-    assert wh.table("penalties").count() == before
-    assert sum(r["rows_loaded"] for r in run.collect()) == before
+    rows, _ = V.type_records(V.parse_records(files), "penalties")
+    whole = rows.count()
+    half = rows.limit(whole // 2).withColumn("run_id", F.lit("stopped"))
+    half.write.partitionBy("run_id", "load_dt").parquet(wh.path("penalties"))  # some rows written, history not
+    assert wh.table("penalties").count() == 0
+    run = I.load_files(wh, files).collect()
+    assert wh.table("penalties").count() == sum(r["rows_loaded"] for r in run) == whole
+    assert all(r["rows_rejected"] is not None for r in run)
+    assert I.load_files(wh, files).count() == 0
 
 
 def test_purge_counts_and_rerun(spark, small_root):
