@@ -318,15 +318,15 @@ def staffing_quartiles(occupancy: DataFrame, claims: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- workforce mix
 
 
-def contractor_share_by_role(pbj: DataFrame) -> DataFrame:
-    """Contractor share of RN, LPN and aide hours per state, and the employee-to-contractor ratio."""
+def contractor_share_by_role(pbj: DataFrame, by: str = "state") -> DataFrame:
+    """Contractor share of RN, LPN and aide hours per value of ``by``, and the employee-to-contractor ratio."""
     census = pbj.where(F.col("mdscensus") > 0)
 
     def role(suffix: str, parts: Sequence[str]) -> Column:
         return sum((_z(f"hrs_{p}{suffix}") for p in parts), F.lit(0.0))
 
     rn, lpn, cna = ("rndon", "rnadmin", "rn"), ("lpnadmin", "lpn"), ("cna",)
-    sums = census.groupBy("state").agg(
+    sums = census.groupBy(by).agg(
         *[F.sum(role(s, parts)).alias(f"{name}{s}") for name, parts in (("rn", rn), ("lpn", lpn), ("cna", cna))
           for s in ("", "_ctr", "_emp")]
     )
@@ -337,7 +337,7 @@ def contractor_share_by_role(pbj: DataFrame) -> DataFrame:
     emp = F.col("rn_emp") + F.col("lpn_emp") + F.col("cna_emp")
     ctr = F.col("rn_ctr") + F.col("lpn_ctr") + F.col("cna_ctr")
     return sums.select(
-        "state",
+        by,
         share("rn").alias("rn_contractor_pct"),
         share("lpn").alias("lpn_contractor_pct"),
         share("cna").alias("cna_contractor_pct"),
@@ -425,10 +425,10 @@ def turnover_by_state(provider: DataFrame) -> DataFrame:
     )
 
 
-def readmission_rates(claims: DataFrame) -> DataFrame:
-    """Facilities and mean scores of codes 521 and 551 per state."""
+def readmission_rates(claims: DataFrame, by: str = "state") -> DataFrame:
+    """Facilities and mean scores of codes 521 and 551 per value of ``by``, such as ``state`` or ``ccn``."""
     code = F.col("measure_code")
-    return claims.where(code.isin(521, 551)).groupBy("state").agg(
+    return claims.where(code.isin(521, 551)).groupBy(by).agg(
         F.count_distinct("ccn").alias("facilities"),
         F.avg(F.when(code == 521, F.col("adjusted_score"))).alias("avg_readmission_521"),
         F.avg(F.when(code == 551, F.col("adjusted_score"))).alias("avg_hospitalization_551"),
