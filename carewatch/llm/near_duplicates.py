@@ -158,6 +158,17 @@ def candidate_pairs(grouped: DataFrame, percent: int, sweep: int | None = None)
     return dealt.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def one_shingle_each(grouped: DataFrame, sweep: int) -> DataFrame:
+    """For each document in large groups the row of one of them: that whose shingle has the smallest hash, which differs from sweep to sweep.
+
+    Similar documents mostly pick the same shingle, so a sweep moves and pairs each document once rather than once per shingle.
+    """
+    large = grouped.where(F.col("group_size") > 2 * NEIGHBOURS)
+    row = F.struct(*(c for c in grouped.columns if c != "doc"))
+    chosen = large.groupBy("doc").agg(F.min_by(row, F.xxhash64("shingle", F.lit(sweep))).alias("row"))
+    return chosen.select("doc", "row.*")
+
+
 def least_difference(x: np.ndarray, y: np.ndarray) -> int:
     """How many shingles two sets at least do not share, by the sorted prefixes of both under one order."""
     end = min(x[-1], y[-1])  # up to here both prefixes are all that their sets hold
@@ -233,14 +244,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     places = found.select("doc", F.posexplode("rare").alias("pos", "shingle"))
     places = places.withColumn("group_size", F.count("*").over(Window.partitionBy("shingle"))).where("group_size > 1")
     grouped = materialize(places.join(found.select("doc", "n", "profile"), "doc"))
-    settled, links = grouped.withColumn("component", F.col("doc")), None
+    groups = links = None
     for sweep in [*range(SWEEPS), None]:
-        # Small groups have few pairs: they need no sweep, which saves shuffling them each time.
-        judged = settled if sweep is None else settled.where(F.col("group_size") > 2 * NEIGHBOURS)
+        # Small groups have few pairs: they need no sweep.
+        judged = grouped if sweep is None else one_shingle_each(grouped, sweep)
+        if groups is None:
+            judged = judged.withColumn("component", F.col("doc"))
+        else:
+            judged = judged.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         more = verified(candidate_pairs(judged, percent, sweep), found, texts, words, percent)
         links = more if links is None else links.unionAll(more)
         groups = connected_components(links)
-        settled = grouped.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     sizes = found.select(F.col("doc").alias("first"), F.col("n").alias("n_shingles")).distinct()
     every = members.join(sizes, "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
     group = F.when(F.col("n_shingles") == 0, F.col("doc")).otherwise(F.coalesce("component", "first"))
