@@ -40,3 +40,27 @@ def test_toxicity_learns_a_pair_of_terms(spark):
     assert {r.predicted for r in out if r.doc_id < 0} == {0}
     untrained = train_toxicity(docs.limit(0), spark.createDataFrame([], "doc_id int, toxic int"))
     assert score_toxicity(docs.limit(3), untrained).count() == 3
+
+
+def test_toxicity_learns_many_rare_pairs(spark):
+    # Made up for the test: of 40 insults and 40 groups, toxic texts hold one of each, all others only one or the other.
+    rng, rows, labels = np.random.default_rng(8), [], []
+    for i, text in enumerate(texts(ENGLISH, 8600, 9)):
+        toxic, insult, group = i % 2, f" {rng.integers(40)}knave", f" {rng.integers(40)}islanders"
+        rows.append((i, text + (insult + group if toxic else insult if rng.random() < 0.5 else group)))
+        labels.append((i, toxic))
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    model = train_toxicity(docs.where("doc_id >= 600"), spark.createDataFrame(labels, "doc_id int, toxic int"))
+    right = [r.predicted == labels[r.doc_id][1] for r in score_toxicity(docs.where("doc_id < 600"), model).collect()]
+    assert np.mean(right) > 0.97
+
+
+def test_toxicity_learns_terms_that_tell_nothing_alone(spark):
+    # Made up for the test: either word is in half of the texts of both classes; toxic texts hold both or neither.
+    rng = np.random.default_rng(10)
+    held = rng.random((2000, 2)) < 0.5
+    rows = [(i, text + " knave" * int(a) + " Islanders!" * int(b), int(a == b)) for i, (text, (a, b)) in enumerate(zip(texts(ENGLISH, 2000, 11), held, strict=True))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = train_toxicity(docs.where("doc_id >= 300"), docs)
+    right = [r.predicted == rows[r.doc_id][2] for r in score_toxicity(docs.where("doc_id < 300"), model).collect()]
+    assert np.mean(right) > 0.97
