@@ -28,6 +28,10 @@ LEAST_SEEN = 4
 
 UNDETERMINED = "und"
 
+#: A text is in no learned language if each codes it this many times as long as texts of its own usually are, and SLACK_BITS more.
+FAR_LONGER = 2
+SLACK_BITS = 64
+
 
 def letters_only(data: np.ndarray) -> np.ndarray:
     """Bytes with letters in lower case, and every ASCII byte that is no letter as a space."""
@@ -43,6 +47,7 @@ class ContextTrees:
 
     def __init__(self, samples: dict[str, list[str]]):
         self.languages = sorted(samples)
+        self.usual: np.ndarray | None = None
         folded = {lang: [letters_only(np.frombuffer(t.encode("utf-8"), dtype=np.uint8)) for t in texts] for lang, texts in samples.items()}
         seen = sum((np.bincount(x, minlength=256) for texts in folded.values() for x in texts), np.zeros(256, dtype=np.int64))
         seen[0x20] = seen.max() + 1
@@ -102,6 +107,27 @@ class ContextTrees:
             out[filled] = np.add.reduceat(each, offsets[:-1][filled], axis=0, dtype=np.float64)
         return out
 
+    def whole_bits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """As :meth:`bits`, and what it takes to tell apart the rare bytes that share a symbol."""
+        rare = np.concatenate([[0], np.cumsum(self.symbol[letters_only(data)] == SYMBOLS - 1)])[offsets]
+        return self.bits(data, offsets) + np.diff(rare)[:, None] * np.log2(257 - SYMBOLS)
+
+    def learn_usual(self, samples: dict[str, list[str]]) -> None:
+        """Set ``usual``, the median bits a byte of each language's texts, coded by trees that were counted on the other half of them."""
+        half = ContextTrees({lang: texts[::2] for lang, texts in samples.items()})
+        self.usual = np.full(len(self.languages), np.inf)
+        for i, lang in enumerate(self.languages):
+            others = [t.encode("utf-8") for t in samples[lang][1::2] if t]
+            if others:
+                offsets = np.cumsum([0, *map(len, others)])
+                self.usual[i] = np.median(half.whole_bits(np.frombuffer(b"".join(others), dtype=np.uint8), offsets)[:, i] / np.diff(offsets))
+
+    def unknown(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether each text is in none of the languages; never so before :meth:`learn_usual`."""
+        if self.usual is None:
+            return np.zeros(len(offsets) - 1, dtype=bool)
+        return (self.whole_bits(data, offsets) > FAR_LONGER * self.usual * np.maximum(np.diff(offsets), 1)[:, None] + SLACK_BITS).all(axis=1)
+
 
 def sample_texts(labelled: DataFrame, label: str, per_label: int, id_column: str) -> DataFrame:
     """About ``per_label`` rows of every label, the same ones whenever asked: those whose hashed id falls below a share."""
@@ -111,13 +137,19 @@ def sample_texts(labelled: DataFrame, label: str, per_label: int, id_column: str
     return labelled.where(chance < share[F.col(label)]) if shares else labelled.limit(0)
 
 
-def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", per_language: int = SAMPLE_TEXTS) -> ContextTrees:
-    """Count context trees on about ``per_language`` texts of every language; rows without text or language are left out."""
+def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", per_language: int = SAMPLE_TEXTS, find_unknown: bool = False) -> ContextTrees:
+    """Count context trees on about ``per_language`` texts of every language; rows without text or language are left out.
+
+    With ``find_unknown``, texts in no learned language will be told from the others.
+    """
     known = labelled.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
     samples: dict[str, list[str]] = {}
     for row in sample_texts(known, "lang", per_language, "id").select("lang", "text").collect():
         samples.setdefault(row["lang"], []).append(row["text"])
-    return ContextTrees(samples)
+    trees = ContextTrees(samples)
+    if find_unknown:
+        trees.learn_usual(samples)
+    return trees
 
 
 def identify(docs: DataFrame, trees: ContextTrees, text_column: str = "text") -> DataFrame:
@@ -125,7 +157,8 @@ def identify(docs: DataFrame, trees: ContextTrees, text_column: str = "text") ->
 
     ``score`` is the probability of the predicted language if all were equally
     likely before.  Texts that are NULL or hold no letter are ``und`` with score
-    0; so is every text if no language was learned.  Ties go to the language
+    0; so is every text if no language was learned, and every text in none of
+    them if the trees were trained to find those.  Ties go to the language
     that sorts first.  Columns already named so are replaced; all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)  # its size is fixed by SYMBOLS and the number of languages
@@ -151,6 +184,7 @@ def identify(docs: DataFrame, trees: ContextTrees, text_column: str = "text") ->
                     continue
                 bits = model.bits(part, ends)
                 best = bits.argmin(axis=1)
+                unsure |= model.unknown(part, ends)
                 share = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000.0)).sum(axis=1)
                 picked.append(np.where(unsure, -1, best))
                 scores.append(np.where(unsure, 0.0, share))

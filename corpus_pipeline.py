@@ -32,9 +32,15 @@ def _together(apart: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told; texts that are NULL or without letters go."""
-    found = language.identify(_apart(docs), language.train(docs))
-    return _together(found.where(F.col("lang_pred") != language.UNDETERMINED), docs)
+    """Keep the documents in a language that labelled ones are in, and label those without one; texts that are NULL or without letters go.
+
+    If no document is labelled, all texts with letters stay.
+    """
+    trees = language.train(docs, find_unknown=True)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(_apart(docs), trees).where(F.col("lang_pred") != language.UNDETERMINED)
+    return _together(found.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))), docs)
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

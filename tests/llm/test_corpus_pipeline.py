@@ -1,6 +1,9 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tests.llm.test_classifiers import ENGLISH, GERMAN, texts
 
 ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
@@ -23,3 +26,14 @@ def test_an_empty_table(spark):
     docs = spark.read.parquet(f"{ODD}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, ODD).count() == 0
+
+
+def test_languages_decide(spark):
+    finnish = "tämä kirjoitus ei kuulu mihinkään opittuun kieleen joten se jää pois kokoelmasta kokonaan".split()
+    rows = [(i, t, "en") for i, t in enumerate(texts(ENGLISH, 40, 1))] + [(100 + i, t, "de") for i, t in enumerate(texts(GERMAN, 40, 2))]
+    new = [(200, texts(ENGLISH, 1, 3)[0], None), (201, texts(GERMAN, 1, 4)[0], None), (202, texts(finnish, 1, 5)[0], None), (203, "Съешь же ещё этих мягких булок, да выпей чаю.", None), (204, "12 !", None)]
+    docs = spark.createDataFrame(rows + new, "doc_id int, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.known_languages(spark, docs, "").collect()}
+    assert kept == {i: lang for i, _, lang in rows} | {200: "en", 201: "de"}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_languages(spark, unlabelled, "").count() == len(rows) + 4
