@@ -70,8 +70,8 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 2,048 tokens; one row per document or piece of one."""
-    return packing.pack(docs, ship_tokenizer(spark))
+    """Pack the documents into sequences of at most 2,048 tokens; one row, with its token ids, per document or piece of one."""
+    return packing.pack(docs, ship_tokenizer(spark), with_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

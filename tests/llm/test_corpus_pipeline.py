@@ -1,4 +1,5 @@
 import os
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -37,3 +38,9 @@ def test_languages_decide(spark):
     assert kept == {i: lang for i, _, lang in rows} | {200: "en", 201: "de"}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.known_languages(spark, unlabelled, "").count() == len(rows) + 4
+
+
+def test_sequences_hold_their_tokens(spark):
+    docs = spark.createDataFrame([(1, "The lamps were turned down."), (2, "night " * 3000)], "doc_id int, text string")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert len(packed) > 2 and all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in packed)
