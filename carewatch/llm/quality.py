@@ -1,7 +1,7 @@
 """Line-first quality rules, as DataFrame expressions only.
 
-Each line of a text is judged by itself; lines that fail are removed, and a
-document that loses too much of its text, or breaks one of two rules on the
+Each line of a text is judged by itself, but a sentence may go on over several
+lines; lines that fail are removed, and a document that loses too much of its text, or breaks one of two rules on the
 whole text, is rejected.
 """
 
@@ -28,6 +28,9 @@ SENTENCE_END = r"""[.!?:;…。！？।]["'”’»)\]]*\s*$"""
 #: A line that holds a finished sentence passes even if it ends in a number or a name.
 SENTENCE_WITHIN = r"[\p{L}\p{N}][.!?…。！？।]\s"
 
+#: A longer line is broken prose and may go on in the next; a shorter one does if no capital letter follows.
+SHORT_LINE = 40
+
 #: A line with more symbols than this for every ten words is markup, not prose.
 SYMBOLS_PER_TEN_WORDS = 5
 
@@ -42,15 +45,29 @@ BOILERPLATE = (
 )
 
 
-def line_fails(line: Column) -> Column:
-    """Whether a line breaks the punctuation, navigation or boilerplate rule; lines without a word never do."""
-    unfinished = ~F.substring(line, -12, 12).rlike(SENTENCE_END) & ~line.rlike(SENTENCE_WITHIN)
+def _line_kind(lines: Column, line: Column, at: Column) -> Column:
+    """``B`` for a line without a word, ``F`` if a sentence ends in it, ``C`` if its sentence may go on in the next line, ``X`` if it breaks a rule."""
     markup = 10 * F.regexp_count(line, F.lit(SYMBOLS)) > SYMBOLS_PER_TEN_WORDS * F.regexp_count(line, F.lit(SPACE)) + SYMBOLS_PER_TEN_WORDS
     links = F.regexp_count(line, F.lit(MENU_SEPARATORS))
     menu = (links >= 3) & (F.length(line) <= 40 * (links + 1))
     navigation = menu | ((F.length(line) <= 40) & line.rlike(LINK_LINE))
     boilerplate = (F.length(line) <= 300) & line.rlike(BOILERPLATE)
-    return (unfinished | markup | navigation | boilerplate) & line.rlike(r"[^\x20\x09-\x0D]")
+    finished = F.substring(F.rtrim(line, F.lit(" \t\x0b\f\r")), -12, 12).rlike(SENTENCE_END) | line.rlike(SENTENCE_WITHIN)
+    following = F.coalesce(F.get(lines, at + 1), F.lit(""))
+    goes_on = following.rlike(r"^\s*[^\s\p{Lu}]") | ((F.length(line) > SHORT_LINE) & following.rlike(r"\S"))
+    return F.when(~line.rlike(r"[^\x20\x09-\x0D]"), "B").when(markup | navigation | boilerplate, "X").when(finished, "F").when(goes_on, "C").otherwise("X")
+
+
+def kept_lines(lines: Column) -> Column:
+    """The lines that break neither the punctuation nor the navigation nor the boilerplate rule; those without a word never do.
+
+    A line without the end of a sentence passes if its sentence ends in a later line.
+    """
+    kinds = F.reverse(F.array_join(F.transform(lines, lambda line, at: _line_kind(lines, line, at)), ""))
+    # From the last line to the first: what goes on in a line that passes does so as well.
+    passed = F.split(F.reverse(F.regexp_replace(kinds, r"(?<=F)C|(?!^)\GC", "F")), "")
+    pairs = F.filter(F.arrays_zip(lines.alias("line"), passed.alias("kind")), lambda pair: pair["kind"].isin("B", "F"))
+    return F.transform(pairs, lambda pair: pair["line"])
 
 
 def _with_repeated_words(docs: DataFrame) -> DataFrame:
@@ -87,7 +104,7 @@ def judge(docs: DataFrame, text_column: str = "text") -> DataFrame:
     own = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "cleaned")
     split = own.withColumns({"_words": F.filter(F.split(text, SPACE), lambda w: w != ""), "_lines": F.split(text, "\n"), "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint")})
     counted = _with_repeated_words(split.withColumn("word_chars", F.length(F.array_join("_words", "")).cast("bigint")))
-    lines = counted.withColumns({"_filled": F.filter("_lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]")), "cleaned": F.array_join(F.filter("_lines", lambda x: ~line_fails(x)), "\n")})
+    lines = counted.withColumns({"_filled": F.filter("_lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]")), "cleaned": F.array_join(kept_lines(F.col("_lines")), "\n")})
     measured = lines.withColumn("n_dup_lines", (F.size("_filled") - F.size(F.array_distinct("_filled"))).cast("bigint")).drop("_filled", "_lines")
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     loses_much = 100 * F.length("cleaned") < (100 - MOST_REMOVED) * F.length(text)

@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 from carewatch.llm.quality import judge
 
@@ -41,3 +42,14 @@ def test_measures_and_verdicts(spark):
     assert [i for i, kept in sorted(verdicts.items()) if kept] == [4, 6, 12]
     assert {r.cleaned for r in out if r.doc_id in (4, 6)} == {PROSE + "\n" + MORE}
     assert judge(spark.createDataFrame([], "doc_id int, text string")).collect() == []
+
+
+def test_sentences_over_several_lines(spark):
+    long = " ".join(f"{w} and the {w[::-1]} of ward {i}" for i, w in enumerate("nurse chart night visit lamp bed list week".split()))
+    wrapped = "\n".join(textwrap.wrap(f"{long}, {PROSE} {long[::-1]}; {MORE}", 60))
+    menu = "Opening hours\nHow to find us\nHome | News | Sport | Weather | Contact | Help\n"
+    spaced = f"{PROSE}\nThese were the beds that nobody had counted:{' ' * 20}\n\n{MORE}"
+    texts = [wrapped, menu + wrapped, wrapped + "\n\nA line that ends in the middle of its own", spaced, "\n".join([*["Opening hours"] * 30, PROSE, MORE])]
+    out = {r.doc_id: r for r in judge(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    assert [out[i].cleaned for i in range(5)] == [wrapped, wrapped, wrapped + "\n", spaced, PROSE + "\n" + MORE]
+    assert [out[i].kept for i in range(5)] == [True, True, True, True, False]
