@@ -86,22 +86,33 @@ def _power_of(base: int, exponents: np.ndarray) -> np.ndarray:
     return out
 
 
-class SubstringHashes:
-    """64-bit hashes of any substrings of one byte array, after one pass over it.
+class SequenceHashes:
+    """64-bit hashes of any stretches of one sequence of 64-bit values, after one pass over it.
 
-    Equal strings get equal hashes wherever they stand.
+    Equal stretches get equal hashes wherever they stand.
     """
 
-    def __init__(self, data: np.ndarray, lower: bool = False):
-        codes = _RANDOM[LOWER_ASCII] if lower else _RANDOM
-        values = codes[data]
-        values *= _power_of(_BASE, np.arange(len(data), dtype=np.int64))
+    def __init__(self, values: np.ndarray):
+        values = values * _power_of(_BASE, np.arange(len(values), dtype=np.int64))
         self._sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         found = (self._sums[ends] - self._sums[starts]) * _power_of(_INVERSE, starts)
         return mix(found ^ (ends - starts).astype(np.uint64))
 
+    def same(self, starts: np.ndarray, shift: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """Whether each stretch stands again ``shift`` places later."""
+        here = self._sums[starts + lengths] - self._sums[starts]
+        return here * _power_of(_BASE, shift) == self._sums[starts + shift + lengths] - self._sums[starts + shift]
+
+
+class SubstringHashes(SequenceHashes):
+    """The same for the bytes of a text; with ``lower``, ASCII letters count as lower case."""
+
+    def __init__(self, data: np.ndarray, lower: bool = False):
+        codes = _RANDOM[LOWER_ASCII] if lower else _RANDOM
+        super().__init__(codes[data])
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
