@@ -5,7 +5,11 @@ substrings with the smallest hash.  Equal strings have equal anchors, so only
 strings around anchors that occur more than once are looked at again.  Where
 the surroundings of an anchor are equal as a whole, all but the first are
 repeats.  Where they differ, the strings around them are named by their
-hashes, and a suffix array of the names tells which ones stand earlier.
+hashes, and all but the first of a name are repeats.
+
+Each task settles what repeats within its own slice of texts.  Only the first
+of equal strings there meets those of other slices, so a passage that stands in
+very many texts reaches no task with one row for each of them.
 """
 
 from __future__ import annotations
@@ -16,10 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from carewatch.llm.near_duplicates import whole_runs
-from carewatch.llm.suffix_array import seen_before
-from carewatch.llm.text_arrays import SubstringHashes, blocks, byte_column, ragged, slices
+from carewatch.llm.text_arrays import SubstringHashes, byte_column, ragged, slices
 from carewatch.session import materialize
 
 #: A repeated string has at least so many bytes.
@@ -28,6 +31,9 @@ LENGTH = 100
 #: Bytes of an anchor.
 ANCHOR = 24
 
+#: Bytes of text that a task looks at together.
+SLICE = 1 << 20
+
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of strings of LENGTH bytes with a common anchor: text number, first start, number of starts, hash of the anchor, hash of all their bytes."""
@@ -50,6 +56,14 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     return texts, first - offsets[texts], count, hashes.of(anchor, anchor + ANCHOR).view(np.int64), hashes.of(first, first + count + LENGTH - 1).view(np.int64)
 
 
+def alone(values: np.ndarray, docs: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """0 for the first of each value, in order of document and place; a number of its own for each later one."""
+    order = np.lexsort((firsts, docs, values))
+    later = np.zeros(len(values), dtype=bool)
+    later[order[1:]] = values[order[1:]] == values[order[:-1]]
+    return np.where(later, np.arange(1, len(values) + 1), 0).astype(np.int32)
+
+
 def repeated_runs(texts: DataFrame) -> DataFrame:
     """Runs whose anchor occurs more than once: ``doc``, ``first``, ``count``, and ``open`` if it must still be looked at string by string.
 
@@ -58,45 +72,48 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1, 4 << 20):
-            data, offsets = byte_column(batch.column(1))
-            text, first, count, anchor, around = anchor_runs(data, offsets)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), *map(pa.array, (first, count, anchor, around))], ["doc", "first", "count", "anchor", "around"])
-
-    runs = texts.mapInArrow(find, "doc bigint, first bigint, count bigint, anchor bigint, around bigint")
-    same_anchor, same_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
-    seen = runs.withColumns({"n": F.count("*").over(same_anchor), "low": F.min("around").over(same_anchor), "high": F.max("around").over(same_anchor)}).where("n > 1")
+        for batch in slices(batches, 1, SLICE):
+            text, first, count, anchor, around = anchor_runs(*byte_column(batch.column(1)))
+            doc = batch.column(0).to_numpy()[text]
+            columns = (doc, first.astype(np.int32), count.astype(np.int32), anchor, around, alone(around, doc, first))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc", "first", "count", "anchor", "around", "alone"])
+
+    runs = texts.mapInArrow(find, "doc bigint, first int, count int, anchor bigint, around bigint, alone int")
+    same_anchor, same_run = Window.partitionBy("anchor", "alone"), Window.partitionBy("anchor", "alone", "around")
+    seen = runs.withColumns({"n": F.count("*").over(same_anchor), "low": F.min("around").over(same_anchor), "high": F.max("around").over(same_anchor)}).where("n > 1 or alone > 0")
     seen = seen.withColumn("owner", F.min(F.struct("doc", "first")).over(same_run))
-    earliest = (F.col("owner.doc") == F.col("doc")) & (F.col("owner.first") == F.col("first"))
+    earliest = (F.col("alone") == 0) & (F.col("owner.doc") == F.col("doc")) & (F.col("owner.first") == F.col("first"))
     return seen.where(~earliest | (F.col("low") != F.col("high"))).select("doc", "first", "count", earliest.alias("open"))
 
 
 def earlier_strings(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """``doc`` and ``first`` of the strings of open ``runs`` that also stand earlier in one."""
+    """The strings of open ``runs`` that also stand earlier in one: per ``doc`` and 64 ``places``, a bit for each start."""
     per_doc = runs.where("open").groupBy("doc").agg(F.collect_list("first").alias("firsts"), F.collect_list("count").alias("counts"))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1, 4 << 20):
+        for batch in slices(batches, 1, SLICE):
             data, offsets = byte_column(batch.column(1))
-            firsts, counts = (batch.column(c).flatten().to_numpy() for c in (2, 3))
+            firsts, counts = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in (2, 3))
             rows = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(2).offsets.to_numpy()))
             starts = ragged(firsts + offsets[rows], counts)
             rows = np.repeat(rows, counts)
             names = SubstringHashes(data).of(starts, starts + LENGTH).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(starts - offsets[rows]), pa.array(names)], ["doc", "first", "name"])
+            doc, first = batch.column(0).to_numpy()[rows], starts - offsets[rows]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (doc, first.astype(np.int32), names, alone(names, doc, first)))], ["doc", "first", "name", "alone"])
 
-    named = texts.join(per_doc, "doc").select("doc", "text", "firsts", "counts").mapInArrow(name, "doc bigint, first bigint, name bigint")
+    named = texts.join(per_doc, "doc").select("doc", "text", "firsts", "counts").mapInArrow(name, "doc bigint, first int, name bigint, alone int")
+    place = F.row_number().over(Window.partitionBy("name", "alone").orderBy("doc", "first"))
+    found = named.withColumn("place", place).where("place > 1 or alone > 0")
+    return found.groupBy("doc", F.shiftright("first", 6).alias("places")).agg(F.bit_or(F.expr("shiftleft(1L, first & 63)")).alias("bits"))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, run in whole_runs(batches, ["name"]):
-            again = np.bincount(run, minlength=len(run))[run] > 1
-            doc, first, names = (table.column(c).to_numpy()[again] for c in ("doc", "first", "name"))
-            order = np.lexsort((first, doc))
-            doc, first = doc[order], first[order]
-            found = seen_before(np.unique(names, return_inverse=True)[1][order])
-            yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array(first[found])], ["doc", "first"])
 
-    return named.repartition("name").sortWithinPartitions("name").mapInArrow(find, "doc bigint, first bigint")
+def set_aside(rows: DataFrame) -> DataFrame:
+    """``doc`` and ``copy`` of the documents whose text is that of a smaller id (true), and of ids with several texts (false)."""
+    keys = rows.select("doc", F.unhex(F.md5(F.col("text").cast("binary"))).alias("key")).groupBy("doc").agg(F.min("key").alias("key"), F.max("key").alias("other"))
+    keys = materialize(keys.select("doc", "key", (F.col("key") != F.col("other")).alias("several")))
+    single = keys.where("not several")
+    copies = single.join(single.groupBy("key").agg(F.min("doc").alias("earliest")), "key").where("doc > earliest")
+    return copies.select("doc", F.lit(True).alias("copy")).unionAll(keys.where("several").select("doc", F.lit(False)))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -105,44 +122,52 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Earlier means in a text of a smaller id, or further ahead in the same text.
     Strings overlap freely, and are judged on the texts as given.  Returns the id
     column (as bigint), ``n_bytes``, ``n_removed``, ``n_spans`` (maximal runs of
-    removed bytes) and ``kept``, the other bytes in order.  A NULL text is
-    empty, and texts shorter than LENGTH stay whole.  Ids should be unique: of
-    repeated rows with one id and text, all keep their text.  Rows without an
-    id are left out, and so are other columns.
+    removed bytes), ``kept``, the other bytes in order, and ``row``, a struct of
+    all other columns.  A NULL text is empty, and texts shorter than LENGTH stay
+    whole.  Repeated rows with one id and text are treated alike.  If an id has
+    several texts, these stay whole and are compared with no other.  Rows
+    without an id are left out.
     """
-    rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("bigint").alias("doc"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    # Texts equal to an earlier one go as a whole.  Narrow and written first: texts are shuffled only if there are very many copies.
-    keyed = rows.where(F.octet_length("text") >= LENGTH).select("doc", F.md5(F.col("text").cast("binary")).alias("key"))
-    copies = materialize(keyed.join(keyed.groupBy("key").agg(F.min("doc").alias("earliest")), "key").where("doc <> earliest").select("doc").distinct())
-    texts = rows.join(copies, "doc", "left_anti")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_column, text_column)]
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc"), text.alias("text"), F.struct(F.lit(True).alias("_"), *others).alias("row"))
+    # Narrow and written first: its size is then known, and texts are shuffled only if it is large.
+    aside = materialize(set_aside(rows))
+    texts = rows.select("doc", "text").join(aside, "doc", "left_anti").where(F.octet_length("text") >= LENGTH)
     runs = materialize(repeated_runs(texts))
-    single = earlier_strings(texts, runs).withColumn("count", F.lit(1).cast("bigint"))
-    found = runs.where("not open").select("doc", "first", "count").unionAll(single)
-    per_doc = found.groupBy("doc").agg(F.collect_list("first").alias("firsts"), F.collect_list("count").alias("counts"))
+    whole = runs.where("not open").select("doc", F.struct("first", "count").alias("run"), F.lit(None).cast("struct<places:int,bits:bigint>").alias("starts"))
+    single = earlier_strings(texts, runs).select("doc", F.lit(None).cast("struct<first:int,count:int>").alias("run"), F.struct("places", "bits").alias("starts"))
+    per_doc = whole.unionAll(single).groupBy("doc").agg(F.collect_list("run").alias("runs"), F.collect_list("starts").alias("starts"))
+    lists = [F.col("runs.first").alias("firsts"), F.col("runs.count").alias("counts"), F.col("starts.places").alias("places"), F.col("starts.bits").alias("bits")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1, 16 << 20):
+        for batch in slices(batches, 1, 4 * SLICE):
             data, offsets = byte_column(batch.column(1))
             out = []
-            for row, (firsts, counts) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
+            for row, (copy, *found) in enumerate(zip(*batch.columns[3:], strict=True)):
                 text = data[offsets[row] : offsets[row + 1]]
-                if not firsts.is_valid:
+                if copy.as_py() and len(text) >= LENGTH:
+                    out.append((len(text), len(text), 1, b""))
+                elif not found[0].is_valid:
                     out.append((len(text), 0, 0, text.tobytes()))
-                    continue
-                begins = firsts.values.to_numpy()
-                edges = np.bincount(begins, minlength=len(text) + 1) - np.bincount(begins + counts.values.to_numpy() + LENGTH - 1, minlength=len(text) + 1)
-                gone = np.cumsum(edges)[:-1] > 0
-                out.append((len(text), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum()), text[~gone].tobytes()))
+                else:
+                    firsts, counts, places, bits = (x.values.to_numpy() for x in found)
+                    starts, bit = np.nonzero(np.unpackbits(bits.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+                    begins = np.concatenate([firsts, places[starts] * 64 + bit])
+                    ends = np.concatenate([firsts + counts, places[starts] * 64 + bit + 1]) + LENGTH - 1
+                    gone = np.cumsum(np.bincount(begins, minlength=len(text) + 1) - np.bincount(ends, minlength=len(text) + 1))[:-1] > 0
+                    out.append((len(text), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum()), text[~gone].tobytes()))
             columns = zip(*out, strict=True) if out else [[]] * 4
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True))], ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *(pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True))], names)
 
-    cleaned = texts.join(per_doc, "doc", "left").select("doc", "text", "firsts", "counts").mapInArrow(cut, "doc bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    size = F.octet_length("text").cast("bigint")
-    whole = rows.join(copies, "doc", "left_semi").select("doc", size.alias("n_bytes"), size.alias("n_removed"), F.lit(1).cast("bigint").alias("n_spans"), F.lit(b"").alias("kept"))
-    return cleaned.unionAll(whole).withColumnRenamed("doc", id_column)
+    schema = StructType([rows.schema["doc"], rows.schema["row"]]).add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
+    names = schema.names
+    joined = rows.join(aside, "doc", "left").join(per_doc.select("doc", *lists), "doc", "left").select("doc", "text", "row", "copy", "firsts", "counts", "places", "bits")
+    cleaned = joined.mapInArrow(cut, schema)
+    return cleaned.withColumnRenamed("doc", id_column)
 
 
 def passage_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is removed from every document, and a digest of what is kept."""
-    cleaned = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    cleaned = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -42,3 +42,10 @@ def test_removal_equals_brute_force(spark):
     out = remove_repeats(spark.createDataFrame([(*r, 0, "k") for r in rows], "doc_id bigint, text string, count int, kept string")).collect()
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out) == brute_force(rows)
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_one_id_with_several_texts(spark):
+    long = "".join(map(str, range(90)))
+    rows = [(1, long, "a"), (2, long, "b"), (2, long + "x", "c"), (3, long, "d"), (3, long, "d"), (None, long, "e")]
+    out = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string, `n.bytes` string")).collect()
+    assert sorted((r.doc_id, r.row["n.bytes"], r.n_removed, len(r.kept)) for r in out) == [(1, "a", 0, 170), (2, "b", 0, 170), (2, "c", 0, 171), (3, "d", 170, 0), (3, "d", 170, 0)]
