@@ -64,9 +64,8 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """
     cleaned = remove_repeats(docs).where((F.col("n_removed") < F.col("n_bytes")) | (F.col("n_bytes") == 0))
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    texts = cleaned.select(F.col("doc_id").alias("_id"), F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string")).alias("text"))
-    others = _apart(docs).select("row").dropDuplicates(["row"])
-    return _together(others.join(texts, F.col("row.doc_id") == F.col("_id")), docs)
+    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string"))
+    return _together(cleaned.select(F.col("row").withField("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)).alias("row"), text.alias("text")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
