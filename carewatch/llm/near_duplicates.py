@@ -24,8 +24,8 @@ from carewatch.session import materialize
 #: So many of the most frequent shingles are put last in the first order.  This bounds what tasks share; it never changes a result.
 FREQUENT = 1 << 17
 
-#: Counters of a set's profile: its shingles by hash, each counted modulo 16, for a cheap bound on what two sets have in common.
-CELLS = 64
+#: Bits of a set's profile: whether it has an odd number of the shingles with each hash remainder.  Two sets differ in at least as many shingles as their profiles in bits.
+CELLS = 512
 
 #: Documents with a common shingle that one task compares with one another; larger groups are split into pairs of parts.
 GROUP = 1024
@@ -79,8 +79,7 @@ def prefixes(texts: DataFrame, frequent: np.ndarray, words: int, percent: int) -
                 place = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
                 late = np.where(known[place] == found, rank[place], 0) if len(known) else np.zeros(len(found), dtype=np.int64)
                 rare = found[np.lexsort((mix(found), late))[:prefix]] if len(found) else found
-                cells = (np.bincount((found & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS) & 15).astype(np.uint8)
-                profile = cells[::2] | cells[1::2] << 4
+                profile = np.packbits(np.bincount((found & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS) & 1 == 1)
                 top = ((found >> np.uint64(32)) ^ np.uint64(1 << 31)).astype(np.uint32).view(np.int32)  # in order as signed numbers
                 out.append((len(found), profile.tobytes(), rare.view(np.int64), top[:prefix], ~top[::-1][:prefix]))
             columns = zip(*out, strict=True) if out else [[]] * 5
@@ -135,8 +134,7 @@ def candidate_pairs(grouped: DataFrame, percent: int, sweep: int | None = None)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, first in whole_runs(batches, keys):
             doc, n, pos, component, part, low, high = (table.column(c).to_numpy() for c in ("doc", "n", "pos", "component", "part", "low", "high"))
-            packed = np.frombuffer(b"".join(table.column("profile").to_pylist()), dtype=np.uint8).reshape(-1, CELLS // 2)
-            profile = np.concatenate([packed & 15, packed >> 4], axis=1)
+            profile = np.frombuffer(b"".join(table.column("profile").to_pylist()), dtype=np.uint64).reshape(-1, CELLS // 64)
             before = np.minimum(np.arange(len(first)) - first, len(first) if sweep is None else NEIGHBOURS)
             sums, at = np.concatenate([[0], np.cumsum(before)]), 0
             while at < len(first):
@@ -148,8 +146,7 @@ def candidate_pairs(grouped: DataFrame, percent: int, sweep: int | None = None)
                 keep = (component[x] != component[y]) & (pos[x] + pos[y] <= different) & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y]))
                 keep &= (part[x] != part[y]) | (low[x] == high[x])
                 x, y, different = x[keep], y[keep], different[keep]
-                apart = (profile[x] - profile[y]) & 15
-                apart = np.minimum(apart, 16 - apart).sum(axis=1)
+                apart = np.bitwise_count(profile[x] ^ profile[y]).sum(axis=1, dtype=np.int64)
                 x, y = doc[x[apart <= different]], doc[y[apart <= different]]
                 pairs = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)], axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
