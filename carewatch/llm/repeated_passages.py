@@ -56,12 +56,12 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     return texts, first - offsets[texts], count, hashes.of(anchor, anchor + ANCHOR).view(np.int64), hashes.of(first, first + count + LENGTH - 1).view(np.int64)
 
 
-def alone(values: np.ndarray, docs: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """0 for the first of each value, in order of document and place; a number of its own for each later one."""
+def stands_earlier(values: np.ndarray, docs: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Whether each value also stands at an earlier place, in order of document and place."""
     order = np.lexsort((firsts, docs, values))
     later = np.zeros(len(values), dtype=bool)
     later[order[1:]] = values[order[1:]] == values[order[:-1]]
-    return np.where(later, np.arange(1, len(values) + 1), 0).astype(np.int32)
+    return later
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
@@ -75,14 +75,16 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
         for batch in slices(batches, 1, SLICE):
             text, first, count, anchor, around = anchor_runs(*byte_column(batch.column(1)))
             doc = batch.column(0).to_numpy()[text]
-            columns = (doc, first.astype(np.int32), count.astype(np.int32), anchor, around, alone(around, doc, first))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc", "first", "count", "anchor", "around", "alone"])
-
-    runs = texts.mapInArrow(find, "doc bigint, first int, count int, anchor bigint, around bigint, alone int")
-    same_anchor, same_run = Window.partitionBy("anchor", "alone"), Window.partitionBy("anchor", "alone", "around")
-    seen = runs.withColumns({"n": F.count("*").over(same_anchor), "low": F.min("around").over(same_anchor), "high": F.max("around").over(same_anchor)}).where("n > 1 or alone > 0")
+            settled = stands_earlier(around, doc, first)
+            # A settled run meets no other: it needs no hashes, and is dealt out by its document.
+            columns = (doc, first.astype(np.int32), count.astype(np.int32), np.where(settled, doc, anchor))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(around, mask=settled)], ["doc", "first", "count", "anchor", "around"])
+
+    runs = texts.mapInArrow(find, "doc bigint, first int, count int, anchor bigint, around bigint")
+    same_anchor, same_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
+    seen = runs.withColumns({"n": F.count("around").over(same_anchor), "low": F.min("around").over(same_anchor), "high": F.max("around").over(same_anchor)}).where("n > 1 or around is null")
     seen = seen.withColumn("owner", F.min(F.struct("doc", "first")).over(same_run))
-    earliest = (F.col("alone") == 0) & (F.col("owner.doc") == F.col("doc")) & (F.col("owner.first") == F.col("first"))
+    earliest = F.col("around").isNotNull() & (F.col("owner.doc") == F.col("doc")) & (F.col("owner.first") == F.col("first"))
     return seen.where(~earliest | (F.col("low") != F.col("high"))).select("doc", "first", "count", earliest.alias("open"))
 
 
@@ -99,11 +101,13 @@ def earlier_strings(texts: DataFrame, runs: DataFrame) -> DataFrame:
             rows = np.repeat(rows, counts)
             names = SubstringHashes(data).of(starts, starts + LENGTH).view(np.int64)
             doc, first = batch.column(0).to_numpy()[rows], starts - offsets[rows]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (doc, first.astype(np.int32), names, alone(names, doc, first)))], ["doc", "first", "name", "alone"])
+            settled = stands_earlier(names, doc, first)
+            # Settled strings are dealt out by their document and have their place counted from -1 down.
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (doc, np.where(settled, ~first, first).astype(np.int32), np.where(settled, doc, names)))], ["doc", "first", "name"])
 
-    named = texts.join(per_doc, "doc").select("doc", "text", "firsts", "counts").mapInArrow(name, "doc bigint, first int, name bigint, alone int")
-    place = F.row_number().over(Window.partitionBy("name", "alone").orderBy("doc", "first"))
-    found = named.withColumn("place", place).where("place > 1 or alone > 0")
+    named = texts.join(per_doc, "doc").select("doc", "text", "firsts", "counts").mapInArrow(name, "doc bigint, first int, name bigint")
+    place = F.row_number().over(Window.partitionBy("name").orderBy("doc", "first"))
+    found = named.withColumn("place", place).where("place > 1 or first < 0").withColumn("first", F.expr("if(first < 0, ~first, first)"))
     return found.groupBy("doc", F.shiftright("first", 6).alias("places")).agg(F.bit_or(F.expr("shiftleft(1L, first & 63)")).alias("bits"))
 
 
