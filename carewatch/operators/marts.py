@@ -9,6 +9,8 @@ partial aggregation rather than concentrated in one join task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -246,6 +248,18 @@ def high_risk_facilities(quality: DataFrame, state_averages: DataFrame) -> DataF
     return facility_risk_factors(quality, state_averages).select(*RISK_COLUMNS)
 
 
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Facility-months of the workforce mart that are new in ``after``, or there with more reported days than ``before``."""
+    keys = ["facility_id", "facility_name", "state", "ownership_type", "month"]
+    values = {"days": "days_reported", "hours": "total_nursing_hours", "contractor_pct": "contractor_pct"}
+    old = before.select(*(F.col(k).alias(f"_{k}") for k in keys), *(F.col(c).alias(f"{v}_before") for v, c in values.items()))
+    new = after.select(*keys, *(F.col(c).alias(f"{v}_after") for v, c in values.items()))
+    same = [new[k].eqNullSafe(old[f"_{k}"]) for k in keys]
+    found = new.join(old, reduce(lambda a, b: a & b, same), "left").where(~F.col("days_before").eqNullSafe(F.col("days_after")))
+    change = F.when(F.col("days_before").isNull(), "new").otherwise("restated").alias("change")
+    return found.select(*keys, change, *(f"{v}_{side}" for v in values for side in ("before", "after")))
+
+
 def build_marts(t, month_sums: DataFrame | None = None) -> dict[str, DataFrame]:
     """All five marts from a :class:`carewatch.sources.raw.RawTables`, as lazy DataFrames.
 
@@ -376,3 +390,15 @@ SELECT facility_id, facility_name, state, overall_rating, reported_total_nursing
        risk_high_penalties, risk_high_readmissions, risk_abuse_deficiencies, total_risk_score, risk_category,
        intervention_priority, state_avg_nursing_hprd, state_avg_turnover_pct
 FROM high_risk_facilities"""
+
+_EARLIER_SQL = ", ".join(f"{t} AS (SELECT * FROM memory.main.{t} WHERE load_dt < DATE '2025-01-01')" for t in ("pbj_staffing", "provider_info"))
+
+MART_RESTATEMENTS_SQL = f"""
+WITH after AS ({EMPLOYEE_VS_CONTRACTOR_MONTHLY_SQL}),
+before AS (WITH {_EARLIER_SQL} SELECT * FROM ({EMPLOYEE_VS_CONTRACTOR_MONTHLY_SQL}))
+SELECT a.facility_id, a.facility_name, a.state, a.ownership_type, a.month, CASE WHEN b.days_reported IS NULL THEN 'new' ELSE 'restated' END AS change,
+       b.days_reported AS days_before, a.days_reported AS days_after, b.total_nursing_hours AS hours_before, a.total_nursing_hours AS hours_after,
+       b.contractor_pct AS contractor_pct_before, a.contractor_pct AS contractor_pct_after
+FROM after a LEFT JOIN before b ON a.facility_id IS NOT DISTINCT FROM b.facility_id AND a.facility_name IS NOT DISTINCT FROM b.facility_name
+  AND a.state IS NOT DISTINCT FROM b.state AND a.ownership_type IS NOT DISTINCT FROM b.ownership_type AND a.month IS NOT DISTINCT FROM b.month
+WHERE b.days_reported IS DISTINCT FROM a.days_reported"""

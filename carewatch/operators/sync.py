@@ -19,6 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carewatch.functions.times import utc_date
+from carewatch.session import is_local_path, local_path
+
 CSV_MIME = "text/csv"
 ACTIONS = ("new_file", "modified", "unchanged")
 
@@ -196,17 +199,18 @@ def run_ledger(events: DataFrame) -> DataFrame:
     )
 
 
-LANDED_SCHEMA = "name string, landing_path string, bytes_written bigint, md5 string"
+LANDED_COLUMNS = "landing_path string, bytes_written bigint, md5 string"
 
 
-def land_files(files: DataFrame, landing_root: str) -> DataFrame:
+def land_files(files: DataFrame, landing_root: str, id_column: str = "name") -> DataFrame:
     """Copy new and modified files byte for byte to ``<landing_root>/<landing_key>`` on the executors.
 
     ``files`` has ``name``, ``landing_key`` and ``content`` (binary).  A
     same-day copy of a name overwrites the earlier one.  Returns one row per
-    file written with its size and MD5.
+    file written, with ``id_column`` and the size and MD5 of what the store then
+    holds.  Rows are written in their order within each partition.
     """
-    root = landing_root.rstrip("/")
+    root = (local_path(landing_root) if is_local_path(landing_root) else landing_root).rstrip("/")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
@@ -214,16 +218,34 @@ def land_files(files: DataFrame, landing_root: str) -> DataFrame:
         filesystem, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
         for batch in batches:
             out = []
-            for name, key, content in zip(batch["name"], batch["landing_key"], batch["content"]):
+            for name, key, content in zip(batch[id_column], batch["landing_key"], batch["content"]):
                 data = bytes(content)
                 path = f"{base}/{key}"
                 filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
                 with filesystem.open_output_stream(path) as stream:
                     stream.write(data)
-                out.append((name, f"{root}/{key}", len(data), hashlib.md5(data).hexdigest()))
-            yield pd.DataFrame(out, columns=["name", "landing_path", "bytes_written", "md5"])
+                with filesystem.open_input_stream(path) as stream:
+                    landed = stream.read()
+                out.append((name, f"{root}/{key}", len(landed), hashlib.md5(landed).hexdigest()))
+            yield pd.DataFrame(out, columns=[id_column, "landing_path", "bytes_written", "md5"])
+
+    return files.select(id_column, "landing_key", "content").mapInPandas(write, f"{id_column} string, {LANDED_COLUMNS}")
+
 
-    return files.select("name", "landing_key", "content").mapInPandas(write, LANDED_SCHEMA)
+def versions_to_land(versions: DataFrame, checkpoint: DataFrame) -> DataFrame:
+    """The versions of CSV files that are newer than what was landed last, with the ``landing_key`` of each.
+
+    ``versions`` has one row per file version; ``checkpoint`` has the last
+    landed ``modified_time`` per ``folder_id`` and ``name``.  Of versions with
+    one time, the first by id counts.
+    """
+    csv = versions.where(F.col("mime_type") == "text/csv")
+    first = csv.groupBy("folder_id", "name", "modified_time").agg(F.min("version_id").alias("version_id"))
+    stored = checkpoint.select("folder_id", "name", F.col("modified_time").alias("_stored"))
+    new = first.join(stored, ["folder_id", "name"], "left").where("_stored is null or modified_time > _stored").select("version_id")
+    day = F.date_format(utc_date("modified_time"), "yyyy-MM-dd")
+    key = F.concat("folder_id", F.lit("/load_dt="), day, F.lit("/"), "name")
+    return csv.join(new, "version_id", "left_semi").withColumn("landing_key", key)
 
 
 # ---------------------------------------------------------------------------

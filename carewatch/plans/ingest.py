@@ -10,8 +10,10 @@ concurrent jobs, each writing only its own folders.  A run:
 3. appends rows and rejects, and only then appends the history rows.
 
 A rerun over the same files therefore adds nothing.  Readers see only the rows
-of runs in the history, so what a stopped run left behind never shows, and the
-next run loads its files again in full.
+of files in the history, so what a stopped run left behind never shows, and the
+next run loads its files again in full.  Purging a delivery takes its files off
+the history; their Parquet files are then in no table, and can be deleted by
+whatever rule the storage has for old files.
 """
 
 from __future__ import annotations
@@ -21,22 +23,24 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewatch.plans.publish import Publisher
+from carewatch.plans.publish import Publisher, TableStore
+from carewatch.session import new_run_dir
 from carewatch.sources import delivery as V
-from carewatch.sources.raw import RAW_TABLES, RawTables
+from carewatch.sources.raw import RAW_TABLES, RawTables, table_path
 from carewatch.sources.schemas import columns
 
 HISTORY_SCHEMA = (
     "raw_table string, file_path string, rows_loaded bigint, rows_rejected bigint, "
     "load_time timestamp_ntz, run_id string"
 )
+PURGED_SCHEMA = "run_id string, file_path string"
 REJECTED_SCHEMA = "file_path string, record_number bigint, raw_table string, column_name string, raw_value string"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as exc:  # a table that was never written has no folder yet
@@ -60,19 +64,44 @@ class RawWarehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _recorded(self, rows: DataFrame) -> DataFrame:
-        """Rows of runs that reached the history."""
-        return rows.join(self.history().select("run_id").distinct(), "run_id", "left_semi").drop("run_id")
+    def _recorded(self, rows: DataFrame, file_column: str) -> DataFrame:
+        """Rows that came from a file of the history, in the run that it names."""
+        live = self.history().select("run_id", F.col("file_path").alias(file_column))
+        return rows.join(live, ["run_id", file_column], "left_semi").select([c for c in rows.columns if c != "run_id"])
 
     def table(self, name: str) -> DataFrame:
-        return self._recorded(_read_or_empty(self.spark, self.path(name), f"{_table_ddl(name)}, run_id string"))
+        return self._recorded(read_or_empty(self.spark, self.path(name), f"{_table_ddl(name)}, run_id string"), "_source_file")
 
     def history(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.path("_load_history"), HISTORY_SCHEMA)
+        """The files whose rows are in the tables: those loaded and not purged since."""
+        loaded = read_or_empty(self.spark, self.path("_load_history"), HISTORY_SCHEMA)
+        purged = read_or_empty(self.spark, self.path("_purged_files"), PURGED_SCHEMA)
+        return loaded.join(purged, ["run_id", "file_path"], "left_anti").select(loaded.columns)
+
+    def row_counts(self) -> dict[str, int]:
+        """Rows of each table, as the history has them."""
+        return {r["raw_table"]: r["n"] for r in self.history().groupBy("raw_table").agg(F.sum("rows_loaded").alias("n")).collect()}
+
+    def purge(self, load_dt: str) -> dict[str, int]:
+        """Remove one delivery date from the tables, the quarantine and the history; return the rows removed from each table.
+
+        The history lists what is live, so all three change in one small append,
+        whatever the size of the delivery.  A later load finds the files missing
+        and loads them again.  Purging again removes nothing.
+        """
+        files = self.history().where(from_delivery("file_path", load_dt))
+        gone = files.select("raw_table", "run_id", "file_path", "rows_loaded").collect()  # one row per file
+        if gone:
+            rows = self.spark.createDataFrame([(r["run_id"], r["file_path"]) for r in gone], PURGED_SCHEMA)
+            rows.coalesce(1).write.mode("append").parquet(self.path("_purged_files"))
+        counts: dict[str, int] = {}
+        for r in gone:
+            counts[r["raw_table"]] = counts.get(r["raw_table"], 0) + r["rows_loaded"]
+        return counts
 
     def rejected(self) -> DataFrame:
         """Quarantined records of every table (one folder per table, so loads can run concurrently)."""
-        return self._recorded(_read_or_empty(self.spark, self.path("_rejected/*"), f"{REJECTED_SCHEMA}, run_id string"))
+        return self._recorded(read_or_empty(self.spark, self.path("_rejected/*"), f"{REJECTED_SCHEMA}, run_id string"), "file_path")
 
 
 def load_files(
@@ -187,23 +216,21 @@ def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- purge
 
 
-def purge_tables(tables: dict[str, DataFrame], load_dt: str, publisher: Publisher) -> DataFrame:
-    """Rewrite each table without the rows of one delivery date; report the counts.
+def from_delivery(source_file: str, load_dt: str) -> Column:
+    """Whether a column of landing paths names the delivery of one date."""
+    return F.col(source_file).contains(f"load_dt={load_dt}/")
 
-    Rows whose ``_source_file`` contains ``load_dt=<date>/`` are removed;
-    rows without a source file stay.  Each table is rewritten as a new copy,
-    so a rerun after a partial failure starts again from the source copy, and
-    running it on its own output removes nothing more.
+
+def purge_tables(store: TableStore, names: tuple[str, ...], load_dt: str) -> DataFrame:
+    """Remove one delivery date from stored tables; report the counts.
+
+    Rows whose ``_source_file`` contains ``load_dt=<date>/`` go; rows without a
+    source file stay.  Each table changes in one step, so after a failure the
+    purge can simply run again; it removes nothing twice.
     """
-    marker = f"load_dt={load_dt}/"
-    spark = publisher.spark
-    rows = []
-    for name, df in tables.items():
-        hit = F.coalesce(F.col("_source_file").contains(marker), F.lit(False))
-        before = df.agg(F.count(F.lit(1)).alias("b"), F.count_if(hit).alias("r")).first()
-        kept = publisher.write(df.where(~hit), name)
-        rows.append((name, before["b"], before["r"], kept.count()))
-    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
+    counts = [(name, *store.delete(name, from_delivery("_source_file", load_dt))) for name in names]
+    rows = [(name, before, removed, before - removed) for name, before, removed in counts]
+    return store.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
 
 
 # The delivery date removed by the purge job.
@@ -211,6 +238,24 @@ PURGE_DATE = "2025-01-08"
 
 
 def purge_load_date(spark: SparkSession, root: str) -> DataFrame:
-    """Remove one delivery date from all eight raw tables into a fresh copy of them."""
-    t = RawTables(spark, root)
-    return purge_tables({name: t.table(name) for name in RAW_TABLES}, PURGE_DATE, Publisher(spark, "purge"))
+    """Remove one delivery date from a store of the eight raw tables; the given files stay as they are."""
+    store = TableStore(spark, new_run_dir(spark, "purge"))
+    store.point({name: table_path(root, name) for name in RAW_TABLES})
+    return purge_tables(store, RAW_TABLES, PURGE_DATE)
+
+
+DELIVERED_TABLES = ("penalties", "quality_claims", "ownership")
+
+
+def replay_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Load all deliveries, purge one date, load what is missing then, and report each raw table's rows."""
+    files = RawTables(spark, root).csv_deliveries
+    warehouse = RawWarehouse(spark, new_run_dir(spark, "replay_delivery"))
+    load_files(warehouse, files, DELIVERED_TABLES)
+    before = warehouse.row_counts()
+    purged = warehouse.purge(PURGE_DATE)
+    reloaded = load_files(warehouse, files, DELIVERED_TABLES)
+    again = {r["raw_table"]: (r["files"], r["n"]) for r in reloaded.groupBy("raw_table").agg(F.count("*").alias("files"), F.sum("rows_loaded").alias("n")).collect()}
+    after = warehouse.row_counts()
+    rows = [(name, before.get(name, 0), purged.get(name, 0), *again.get(name, (0, 0)), after.get(name, 0)) for name in DELIVERED_TABLES]
+    return spark.createDataFrame(rows, "raw_table string, rows_before bigint, rows_purged bigint, files_reloaded bigint, rows_reloaded bigint, rows_after bigint")

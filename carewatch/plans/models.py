@@ -1,17 +1,18 @@
 """Jobs over a folder of raw tables: intermediate models and the five marts.
 
 Every job takes ``(spark, root)``, where ``root`` holds the raw tables as
-``<name>.parquet``, and returns a DataFrame.  Mart jobs also publish their
-mart table (replacing it within their run folder) and return the written copy.
+``<name>.parquet``, and returns a DataFrame.  Mart jobs also publish their mart,
+so that its name leads to the new rows, and return the written copy.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carewatch.operators import marts as M
 from carewatch.operators import models as N
-from carewatch.plans.publish import Publisher
+from carewatch.plans.publish import mart_store
 from carewatch.sources.raw import RawTables
 
 
@@ -47,7 +48,7 @@ def facility_quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, df: DataFrame, mart: str) -> DataFrame:
-    return Publisher(spark, "marts").write(df, mart)
+    return mart_store(spark).write(mart, df)
 
 
 def staffing_ratios_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +81,16 @@ def high_risk_facilities(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the facility risk mart."""
     t = RawTables(spark, root)
     return _publish(spark, M.high_risk_facilities(quality_scores(t), t.state_averages), "mart_high_risk_facilities")
+
+
+# Deliveries that landed before this date make up the earlier build of the comparison.
+RESTATED_SINCE = "2025-01-01"
+
+
+def mart_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the workforce mart as of a date, then with all deliveries, and report the facility-months that changed."""
+    t, store = RawTables(spark, root), mart_store(spark)
+    earlier = F.col("load_dt") < F.lit(RESTATED_SINCE).cast("date")
+    before = store.write("mart_employee_vs_contractor", M.employee_vs_contractor_monthly(t.pbj_staffing.where(earlier), t.provider_info.where(earlier)))
+    after = store.write("mart_employee_vs_contractor", M.employee_vs_contractor_monthly(t.pbj_staffing, t.provider_info))
+    return M.restatements(before, after)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator
 
@@ -116,6 +117,11 @@ def _tokenize_with_header(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     return _tokenize(batches, keep_header=True)
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """The files' contents dealt out over tasks; stored together, one task might otherwise parse them all."""
+    return files.select("file_path", "load_dt", "content").repartition("file_path")
+
+
 def parse_records(files: DataFrame, keep_header: bool = False) -> DataFrame:
     """One row per data record: file_path, load_dt, record_number (1-based after the header), cells.
 
@@ -124,7 +130,33 @@ def parse_records(files: DataFrame, keep_header: bool = False) -> DataFrame:
     ``keep_header`` each file's header comes first as record number 0.
     """
     fn = _tokenize_with_header if keep_header else _tokenize
-    return files.select("file_path", "load_dt", "content").mapInPandas(fn, RECORD_SCHEMA)
+    return _spread(files).mapInPandas(fn, RECORD_SCHEMA)
+
+
+def parse_named_records(files: DataFrame, names: list[str]) -> DataFrame:
+    """As :func:`parse_records`, with each record's cells in the order of ``names``, found by its own file's header.
+
+    Header names match ignoring case, and every run of other characters than
+    letters and digits counts as one underscore.  Cells of other columns are
+    dropped; columns that a file lacks and cells that a record lacks are NULL.
+    """
+
+    def bind(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places: list[int] = []
+        for chunk in _tokenize(batches, keep_header=True):
+            if chunk["record_number"].iloc[0] == 0:  # a file begins
+                header = [re.sub("[^a-z0-9]+", "_", cell.strip().lower()).strip("_") for cell in chunk["cells"].iloc[0]]
+                places = [header.index(name) if name in header else sys.maxsize for name in names]
+                chunk = chunk.iloc[1:]
+            chunk = chunk.assign(cells=[[cells[i] if i < len(cells) else None for i in places] for cells in chunk["cells"]])
+            yield chunk
+
+    return _spread(files).mapInPandas(bind, RECORD_SCHEMA)
+
+
+def type_leniently(records: DataFrame, ddl: list[tuple[str, str]]) -> list[Column]:
+    """Columns of the given names and types from the cells in that order; what does not parse is NULL."""
+    return [_cast(_clean(F.get(F.col("cells"), i)), kind).alias(name) for i, (name, kind) in enumerate(ddl)]
 
 
 def normalize_header(name: Column, aliases: dict[str, str] | None = None) -> Column:

@@ -96,6 +96,15 @@ RAW_DDL = {
         "processing_date date"
     ),
 }
+
+# What is kept of a provider export, whatever columns it has.
+PROVIDER_EXPORT_DDL = (
+    "ccn string, provider_name string, provider_address string, city_town string, state string, zip_code string, "
+    "ownership_type string, number_of_certified_beds bigint, average_number_of_residents_per_day double, "
+    "overall_rating bigint, staffing_rating bigint, reported_total_nurse_staffing_hours_per_resident_per_day double, "
+    "total_nursing_staff_turnover double, processing_date date"
+)
+
 # File-name patterns that route a landed file to its raw table; each is matched
 # against the whole path after '.*load_dt=.*/', case-sensitively, first match wins.
 FILE_PATTERNS = {

@@ -6,6 +6,8 @@
 * :func:`debounce_updates` -- per object the created events not yet passed
   by the watermark plus the last accepted time before it; emits a decision
   per open event, so a late event is placed by time.
+* :func:`debounce_stream` -- the same without a watermark: events of any age
+  are stored, and the objects they touch are settled again.
 * :func:`completion_updates` -- per delivery date, the event that first
   completed it (emitted once).
 * :func:`refresh_on_complete_stream` -- refreshes the marts in ``foreachBatch``
@@ -145,6 +147,42 @@ def debounce_updates(events: DataFrame, gap_minutes: float = 5, lateness: str =
     )
 
 
+CREATED_SCHEMA = "id string, bucket string, key string, time timestamp"
+
+
+def debounce_stream(events: DataFrame, store: str, checkpoint_dir: str, gap_minutes: float = 5, available_now: bool = True) -> StreamingQuery:
+    """Keep the accepted arrivals below ``store`` up to date, however late an event comes.
+
+    Every micro-batch adds its events to those stored, then settles the objects
+    that it touches again from all their events.  So no event is dropped for
+    its age, and a replayed micro-batch changes nothing.  Read the result with
+    :func:`accepted_so_far`.
+    """
+    spark = events.sparkSession
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        E.unique_created(batch).select("id", "bucket", "key", "time").write.mode("append").parquet(f"{store}/events/batch={batch_id}")
+        stored = spark.read.schema(f"{CREATED_SCHEMA}, batch bigint").parquet(f"{store}/events")
+        touched = stored.where(F.col("batch") == batch_id).select("bucket", "key").distinct()
+        own = E.join_on(stored, touched, ["bucket", "key"])
+        once = own.groupBy("id").agg(F.min_by(F.struct("bucket", "key", "time"), "batch").alias("e")).select("id", "e.*")
+        accepted = E.accepted_arrivals(once, gap_minutes)
+        # Objects are never left without an accepted event, so the newest decision of each tells all about it.
+        accepted.write.mode("overwrite").parquet(f"{store}/accepted/batch={batch_id}")
+
+    writer = events.writeStream.foreachBatch(settle).option("checkpointLocation", checkpoint_dir)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def accepted_so_far(spark: SparkSession, store: str) -> DataFrame:
+    """The accepted arrivals, each object as its last micro-batch settled it."""
+    settled = spark.read.schema(f"{CREATED_SCHEMA}, batch bigint").parquet(f"{store}/accepted")
+    last = settled.groupBy("bucket", "key").agg(F.max("batch").alias("batch"))
+    return E.join_on(settled, last, ["bucket", "key", "batch"]).select("id", "bucket", "key", "time")
+
+
 TRIGGER_SCHEMA = "bucket string, load_dt date, completed_at timestamp, completed_by string"
 
 

@@ -8,8 +8,8 @@ each micro-batch to :func:`carewatch.plans.ingest.load_files`.
 Restart safety comes from two layers: the stream checkpoint records which
 source files each micro-batch covered, and the load history skips any file
 already loaded, so a replayed micro-batch (``foreachBatch`` is at-least-once)
-adds nothing and a file whose rows were committed without their history row
-is recorded instead of loaded twice.
+adds nothing.  Rows whose file did not reach the history are never read, and
+the file is loaded again in full.
 """
 
 from __future__ import annotations

@@ -9,7 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from carewatch.plans import ingest as I
-from carewatch.plans.publish import Publisher
+from carewatch.plans.publish import TableStore
+from carewatch.session import new_run_dir
 from carewatch.sources import delivery as V
 from carewatch.sources.raw import RawTables
 from carewatch.sources.schemas import columns
@@ -143,17 +144,39 @@ def test_files_of_a_stopped_run_are_loaded_again_in_full(spark, small_root):
     assert I.load_files(wh, files).count() == 0
 
 
-def test_purge_counts_and_rerun(spark, small_root):
+def test_purge_changes_the_stored_tables(spark, small_root):
     t = RawTables(spark, small_root)
-    tables = {"penalties": t.penalties, "ownership": t.ownership}
-    pub = Publisher(spark, "purge-test")
-    first = {r["table_name"]: r for r in I.purge_tables(tables, "2025-01-08", pub).collect()}
+    date = str(t.penalties.agg(F.max("load_dt")).first()[0])
+    tables = {"penalties": t.penalties, "ownership": t.ownership.where(I.from_delivery("_source_file", date)), "quality_claims": t.quality_claims}
+    store = TableStore(spark, new_run_dir(spark, "purge-test"))
     for name, df in tables.items():
-        hit = df.where(F.col("_source_file").contains("load_dt=2025-01-08/")).count()
-        assert first[name]["rows_removed"] == hit
-        assert first[name]["rows_after"] == df.count() - hit
-    again = I.purge_tables({n: pub.read(n) for n in tables}, "2025-01-08", Publisher(spark, "purge-test"))
-    assert all(r["rows_removed"] == 0 for r in again.collect())
+        store.write(name, df.repartition(3, "load_dt"))
+    first = {r["table_name"]: r for r in I.purge_tables(store, tuple(tables), date).collect()}
+    for name, df in tables.items():
+        kept = df.where(~I.from_delivery("_source_file", date))
+        assert first[name]["rows_removed"] == df.count() - kept.count()
+        assert first[name]["rows_after"] == kept.count()
+        assert sorted(map(str, store.read(name).collect())) == sorted(map(str, kept.collect()))
+    assert sum(r["rows_removed"] for r in first.values()) > 0
+    assert all(r["rows_removed"] == 0 for r in I.purge_tables(store, tuple(tables), date).collect())
+
+
+def test_a_replayed_delivery_leaves_the_tables_as_they_were(spark, mid_root):
+    files = RawTables(spark, mid_root).csv_deliveries
+    wh = I.RawWarehouse(spark, new_run_dir(spark, "replay-test"))
+
+    def contents():
+        tables = [wh.table(name).drop("_load_time") for name in I.DELIVERED_TABLES] + [wh.rejected()]
+        return [sorted(map(str, df.collect())) for df in tables]
+
+    I.load_files(wh, files, I.DELIVERED_TABLES)
+    whole = contents()
+    purged = wh.purge(I.PURGE_DATE)
+    assert sum(purged.values()) > 0 and wh.purge(I.PURGE_DATE) == {}
+    assert [len(x) for x in contents()[:3]] == [len(x) - purged.get(name, 0) for name, x in zip(I.DELIVERED_TABLES, whole[:3], strict=True)]
+    again = I.load_files(wh, files, I.DELIVERED_TABLES).collect()
+    assert all(I.PURGE_DATE in r["file_path"] for r in again) and sum(r["rows_loaded"] for r in again) == sum(purged.values())
+    assert contents() == whole
 
 
 # Made-up file for the test: columns shuffled, spaced and upper-cased, one unknown and one missing column.

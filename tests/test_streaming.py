@@ -155,3 +155,26 @@ def test_debounce_stream_settles_old_events_with_a_short_watermark(spark):
     q.awaitTermination()
     latest = {r["id"]: r["accepted"] for r in out}
     assert {i for i, ok in latest.items() if ok} == {r["id"] for r in E.debounce_arrivals(spark_events).collect()}
+
+
+def test_debounce_stream_places_very_late_events(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    t0 = dt.datetime(2025, 1, 1)
+    # Made-up arrivals of one object, in minutes; those at 2 and 4 come after one two days later.
+    minutes = [0, 6, 9, 2 * 24 * 60, 4, 2, 2 * 24 * 60 + 3]
+    rows = [{"id": f"e{n}", "detail_type": E.CREATED, "time": t0 + dt.timedelta(minutes=m), "received_at": t0 + dt.timedelta(days=3, minutes=n),
+             "detail": {"bucket": {"name": "nh-landing-x"}, "object": {"key": "landing/drive_sync/load_dt=2025-01-01/a.csv"}}} for n, m in enumerate(minutes)]
+    rows[0]["time"] += dt.timedelta(minutes=5)
+    table = pa.Table.from_pylist(rows)
+    scratch = tempfile.mkdtemp(prefix="stream-late-")
+    source, store = os.path.join(scratch, "in"), os.path.join(scratch, "store")
+    whole = spark.createDataFrame(table.to_pandas())
+    for first, last in ((0, 4), (4, 7)):  # stopped and started again in between
+        write_in_order(table, source, first, last, per_file=1)
+        stream = spark.readStream.schema(whole.schema).option("maxFilesPerTrigger", 1).parquet(source)
+        SA.debounce_stream(stream, store, os.path.join(scratch, "ck")).awaitTermination()
+    accepted = {r["id"] for r in SA.accepted_so_far(spark, store).collect()}
+    assert accepted == {r["id"] for r in E.debounce_arrivals(whole).collect()} == {"e5", "e2", "e3"}
