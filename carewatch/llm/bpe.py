@@ -28,6 +28,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from carewatch.llm.text_arrays import SubstringHashes, blocks, byte_column, ragged, slices, word_spans
 
@@ -45,6 +46,14 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in set(PRINTABLE) else chr(next(others)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def newer_characters() -> str:
+    """A character class of all code points that Python's Unicode version has not assigned."""
+    free = np.array([unicodedata.category(chr(c)) == "Cn" for c in range(0x110000)])
+    edges = np.flatnonzero(np.diff(free, prepend=False, append=False))
+    return "[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)) + "]"
+
+
 class PairRanks:
     """Rank of the merge of two symbols, for arrays of pairs (open addressing)."""
 
@@ -106,6 +115,10 @@ class BpeEncoder:
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._pieces = regex.compile(rf"{split}|\n")
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self._newer = regex.compile(newer_characters())
+        self._library = Tokenizer.from_file(path)
+        self._library.no_truncation()
+        self._library.no_padding()
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words one after another, and the number of ids of each."""
@@ -181,6 +194,16 @@ class BpeEncoder:
 
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all chunks (texts without line feeds) one after another, and the number of ids of each."""
+        newer = [i for i, c in enumerate(chunks) if not c.isascii() and self._newer.search(c)]
+        if newer:  # only the tokenizers library knows what these characters are
+            known = list(chunks)
+            for i in newer:
+                known[i] = ""
+            ids, counts = self.encode_chunks(known)
+            own = [self._library.encode(chunks[i], add_special_tokens=False).ids for i in newer]
+            places = np.repeat((np.cumsum(counts) - counts)[newer], [len(x) for x in own])
+            counts[newer] = [len(x) for x in own]
+            return np.insert(ids, places, [i for x in own for i in x]), counts
         whole = "\n".join(chunks) + "\n"
         if self._special is None or not self._special.search(whole):
             return self._encode_plain(whole)

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carewatch.llm.text_arrays import LOWER_ASCII, blocks, byte_column, slices
 
@@ -123,10 +124,15 @@ class ContextTrees:
                 self.usual[i] = np.median(half.whole_bits(np.frombuffer(b"".join(others), dtype=np.uint8), offsets)[:, i] / np.diff(offsets))
 
     def unknown(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Whether each text is in none of the languages; never so before :meth:`learn_usual`."""
-        if self.usual is None:
+        """Whether each text is in none of the languages; never so before :meth:`learn_usual`.
+
+        Languages with too few texts for a usual length have no say.
+        """
+        measured = np.isfinite(self.usual) if self.usual is not None else np.zeros(1, dtype=bool)
+        if not measured.any():
             return np.zeros(len(offsets) - 1, dtype=bool)
-        return (self.whole_bits(data, offsets) > FAR_LONGER * self.usual * np.maximum(np.diff(offsets), 1)[:, None] + SLACK_BITS).all(axis=1)
+        most = FAR_LONGER * self.usual[measured] * np.maximum(np.diff(offsets), 1)[:, None] + SLACK_BITS
+        return (self.whole_bits(data, offsets)[:, measured] > most).all(axis=1)
 
 
 def sample_texts(labelled: DataFrame, label: str, per_label: int, id_column: str) -> DataFrame:
@@ -191,8 +197,7 @@ def identify(docs: DataFrame, trees: ContextTrees, text_column: str = "text") ->
             langs = names[np.concatenate([np.empty(0, np.int64), *picked]).astype(np.int64)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(np.concatenate([np.empty(0), *scores]))], [*batch.schema.names, "lang_pred", "score"])
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(predict, f"{kinds}, lang_pred string, score double")
+    return kept.mapInArrow(predict, StructType([*kept.schema]).add("lang_pred", "string").add("score", "double"))
 
 
 def held_out_quarter(id_column: str = "doc_id") -> Column:

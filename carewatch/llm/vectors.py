@@ -26,6 +26,9 @@ FANOUT = 16
 BLOCK = 16_384
 QUERY_BLOCK = 4_096
 
+#: Largest size of a component.  Inner products are then exact in 64-bit floating point.
+LARGEST = 4096.0
+
 NO_SCORE, NO_ID = np.iinfo(np.int64).min // 2, np.iinfo(np.int64).max
 
 
@@ -124,9 +127,13 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
 
 
 def quantized(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """``id`` and ``vector``: each component x as floor(256 * x).  Vectors that are NULL or hold NULL, NaN or an infinity are left out."""
+    """``id`` and ``vector``: each component x as floor(256 * x).
+
+    Vectors that are NULL or hold NULL, NaN, an infinity or a component beyond
+    LARGEST are left out.
+    """
     values = F.transform(vector_column, lambda x: x.cast("double"))
-    usable = F.col(vector_column).isNotNull() & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = F.col(vector_column).isNotNull() & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) <= LARGEST))
     whole = F.transform(values, lambda x: F.floor(x * 256))
     return vectors.where(F.coalesce(usable, F.lit(False)) & F.col(id_column).isNotNull()).select(F.col(id_column).cast("bigint").alias("id"), whole.alias("vector"))
 
@@ -136,10 +143,10 @@ def top_products(vectors: DataFrame, is_query: str, k: int, id_column: str = "ve
 
     Columns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller id, and fewer rows come back if there are fewer.  A row is
-    never its own result; rows of one id count once.  Vectors must be equally
-    long.  An empty table gives no rows.
+    never its own result; of rows with one id, the least vector counts.  Vectors
+    are only compared with equally long ones.  An empty table gives no rows.
     """
-    rows = quantized(vectors, id_column, vector_column).dropDuplicates(["id"])
+    rows = quantized(vectors, id_column, vector_column).groupBy("id").agg(F.min("vector").alias("vector"))
     size = rows.agg(F.count("*"), F.count(F.when(F.expr(is_query), 1)), F.max(F.aggregate("vector", F.lit(0).cast("bigint"), lambda a, x: a + x * x))).first()
     blocks, query_blocks, longest = -(-size[0] // BLOCK) or 1, -(-size[1] // QUERY_BLOCK) or 1, size[2] or 0
     # Every block of queries meets every block of vectors once.
@@ -157,7 +164,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int, id_column: str = "ve
         real = found.scores > NO_SCORE
         return pd.DataFrame({"query_id": np.repeat(ids[asks], real.sum(axis=1)), "vec_id": found.ids[real], "score": found.scores[real]})
 
-    found = candidates.unionByName(queries).groupBy("block", "query_block").applyInPandas(best, "query_id bigint, vec_id bigint, score bigint")
+    found = candidates.unionByName(queries).groupBy("block", "query_block", F.size("vector")).applyInPandas(best, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

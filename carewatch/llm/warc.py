@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -76,23 +77,29 @@ def _fields(header: bytes) -> dict[str, str]:
 DESCRIPTION = "record_bytes bigint, complete boolean, type string, name string, refers_to string, digest string, payload_bytes bigint"
 
 
+def _length(fields: dict[str, str]) -> int | None:
+    """The content length, if it is a plain number that a file can have."""
+    said = fields.get("content-length", "")
+    return int(said) if re.fullmatch("[0-9]{1,18}", said) else None
+
+
 def describe(text: bytes) -> tuple:
     """The DESCRIPTION of a text that follows magic bytes; all NULL if it has no usable header."""
     header, found, rest = text.partition(END.encode())
     fields = _fields(header) if found else {}
-    if not fields.get("content-length", "").isdigit():
+    content = _length(fields)
+    if content is None:
         return (None,) * 7
-    content = int(fields["content-length"])
     http, _, payload = rest[:content].partition(END.encode())
-    complete, length = len(rest) >= content, _fields(http).get("content-length", "")
-    digest, size = fields.get("warc-payload-digest", "").removeprefix("sha1:"), int(length) if length.isdigit() else 0
+    complete = len(rest) >= content
+    digest, size = fields.get("warc-payload-digest", "").removeprefix("sha1:"), _length(_fields(http)) or 0
     if complete and fields.get("warc-type") == "response":
         digest, size = base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
     whole = len(MAGIC) + len(header) + len(END) + content + len(END)
     return whole, complete, fields.get("warc-type"), fields.get("warc-record-id"), fields.get("warc-refers-to"), digest, size
 
 
-def candidates(spark: SparkSession, path: str, keep_text: bool = False) -> DataFrame:
+def candidates(spark: SparkSession, path: str | list[str], keep_text: bool = False) -> DataFrame:
     """Every place of the archives where a record may begin: ``file``, ``offset``, ``successor`` (where it would end), and its DESCRIPTION.
 
     ``complete`` is false if the content holds magic bytes itself; it then goes
@@ -144,14 +151,14 @@ def reachable(found: DataFrame) -> DataFrame:
         pointers = materialize(pointers.join(onward, ["file", "successor"]).select("file", "offset", F.col("_next").alias("successor")))
 
 
-def _rejoined(spark: SparkSession, path: str, found: DataFrame, reached: DataFrame, broken: DataFrame) -> DataFrame:
+def _rejoined(spark: SparkSession, found: DataFrame, reached: DataFrame, broken: DataFrame) -> DataFrame:
     """The DESCRIPTION of records whose payloads hold magic bytes, from all their pieces."""
     files = broken.select("file").distinct()
     places = found.select("file", "offset").join(files, "file").join(reached.withColumn("record", F.col("offset")), ["file", "offset"], "left")
     upto = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
     owned = places.select("file", "offset", F.last("record", ignorenulls=True).over(upto).alias("record"))
     owned = owned.join(broken.select("file", F.col("offset").alias("record")), ["file", "record"])
-    pieces = candidates(spark, path, keep_text=True).select("file", "offset", "text").join(owned, ["file", "offset"])
+    pieces = candidates(spark, [r["file"] for r in files.collect()], keep_text=True).select("file", "offset", "text").join(owned, ["file", "offset"])
     records = pieces.groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("offset", "text"))).alias("pieces"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +183,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     records = found.join(reached, ["file", "offset"])
     broken = materialize(records.where("not complete").select("file", "offset"))
     whole = records.where("complete").select(said)
-    return whole if broken.isEmpty() else whole.unionByName(_rejoined(spark, path, found, reached, broken).select(said))
+    return whole if broken.isEmpty() else whole.unionByName(_rejoined(spark, found, reached, broken).select(said))
 
 
 def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

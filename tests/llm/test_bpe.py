@@ -36,11 +36,20 @@ def ids_of(own, texts):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(st.characters(max_codepoint=0x24FF, exclude_categories=["Cn", "Cs"]), max_size=40), max_size=4))
+@given(st.lists(st.text(st.characters(max_codepoint=0x24FF, exclude_categories=["Cs"]), max_size=40), max_size=4))
 def test_same_ids_as_the_library(own, library, texts):
     assert ids_of(own, texts) == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_every_character(own, library):
+    # Beyond these planes there are only unassigned and private characters.
+    points = [c for c in (*range(0x32400), *range(0xE0000, 0xE0200), *range(0x10FF00, 0x110000)) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{chr(c)}b" for c in points[at : at + 500]) for at in range(0, len(points), 500)]
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    found = ids_of(own, texts)
+    assert [i for i, (x, y) in enumerate(zip(found, expected, strict=True)) if x != y] == []
+
+
 def test_digests(spark, library):
     rows = [(i, t, 7) for i, t in enumerate([*ODD, *ODD[:4]])]
     out = encode_decode(spark.createDataFrame(rows, "doc_id bigint, text string, n_tokens int"), ship_tokenizer(spark)).collect()

@@ -36,6 +36,9 @@ def test_languages_decide(spark):
     docs = spark.createDataFrame(rows + new, "doc_id int, text string, lang string")
     kept = {r.doc_id: r.lang for r in corpus_pipeline.known_languages(spark, docs, "").collect()}
     assert kept == {i: lang for i, _, lang in rows} | {200: "en", 201: "de"}
+    # A language with a single text says nothing about what is usual in it.
+    rare = docs.unionByName(spark.createDataFrame([(300, "Det er en lampe.", "da")], docs.schema))
+    assert 202 not in {r.doc_id for r in corpus_pipeline.known_languages(spark, rare, "").collect()}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.known_languages(spark, unlabelled, "").count() == len(rows) + 4
 

@@ -12,6 +12,7 @@ def test_archives_round_trip(spark, tmp_path):
     fake = f"<p>{MAGIC}WARC-Type: response\r\nWARC-Record-ID: <urn:page:999>\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n</p>"
     pages = [(i, f"http://x/{i}", f"<html>{i}</html>" * i, "t") for i in range(40)]
     pages += [(50, None, None, "t"), (51, "a b\r\nc", "", "t"), (52, "u", fake, "t"), (53, "u", fake * 3, "t"), (54, "u", fake, "t"), (55, "u", MAGIC, "t"), (56, "u", "é\r\n\r\n😀" * 5000, "t"), (57, "u", "é\r\n\r\n😀" * 5000, "t")]
+    pages += [(60 + i, "u", f"{MAGIC}Content-Length: {n}\r\n\r\nx", "t") for i, n in enumerate(["²", "9" * 23, "-1", "٣", ""])]
     path = str(tmp_path / "archives")
     write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string, type string").repartition(3), path)
     first, expected = {}, []
@@ -52,3 +53,11 @@ def test_top_products_are_exact(spark, monkeypatch):
     assert out == expected
     assert top_products(df.limit(0), "id % 10 = 0", 5).collect() == []
     assert top_products(df.where("vec_id in (0, 7)"), "id % 10 = 0", 5).count() == 1
+
+
+def test_unequal_and_repeated_vectors(spark):
+    rows = [(0, [1.0, 2.0]), (0, [9.0, 9.0]), (1, [3.0]), (2, [1.0, 1.0]), (3, [1e30, 1.0]), (4, []), (10, [2.0])]
+    for parts in (1, 5):
+        df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").repartition(parts)
+        out = sorted(map(tuple, top_products(df, "id % 10 = 0", 5).collect()))
+        assert out == [(0, 1, 2, 3 * 65536), (10, 1, 1, 6 * 65536)]
