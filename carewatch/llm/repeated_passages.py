@@ -88,8 +88,11 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     return seen.where(~earliest | (F.col("low") != F.col("high"))).select("doc", "first", "count", earliest.alias("open"))
 
 
-def earlier_strings(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The strings of open ``runs`` that also stand earlier in one: per ``doc`` and 64 ``places``, a bit for each start."""
+def earlier_strings(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The strings of open ``runs`` that also stand earlier in one: per ``doc`` and 64 ``places``, a bit for each start.
+
+    All columns of ``rows`` go through the join, so that Spark shuffles them once for this join and the last one.
+    """
     per_doc = runs.where("open").groupBy("doc").agg(F.collect_list("first").alias("firsts"), F.collect_list("count").alias("counts"))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +108,7 @@ def earlier_strings(texts: DataFrame, runs: DataFrame) -> DataFrame:
             # Settled strings are dealt out by their document and have their place counted from -1 down.
             yield pa.RecordBatch.from_arrays([*map(pa.array, (doc, np.where(settled, ~first, first).astype(np.int32), np.where(settled, doc, names)))], ["doc", "first", "name"])
 
-    named = texts.join(per_doc, "doc").select("doc", "text", "firsts", "counts").mapInArrow(name, "doc bigint, first int, name bigint")
+    named = rows.join(per_doc, "doc").select("doc", "text", "firsts", "counts", "row").mapInArrow(name, "doc bigint, first int, name bigint")
     place = F.row_number().over(Window.partitionBy("name").orderBy("doc", "first"))
     found = named.withColumn("place", place).where("place > 1 or first < 0").withColumn("first", F.expr("if(first < 0, ~first, first)"))
     return found.groupBy("doc", F.shiftright("first", 6).alias("places")).agg(F.bit_or(F.expr("shiftleft(1L, first & 63)")).alias("bits"))
@@ -140,7 +143,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = rows.select("doc", "text").join(aside, "doc", "left_anti").where(F.octet_length("text") >= LENGTH)
     runs = materialize(repeated_runs(texts))
     whole = runs.where("not open").select("doc", F.struct("first", "count").alias("run"), F.lit(None).cast("struct<places:int,bits:bigint>").alias("starts"))
-    single = earlier_strings(texts, runs).select("doc", F.lit(None).cast("struct<first:int,count:int>").alias("run"), F.struct("places", "bits").alias("starts"))
+    single = earlier_strings(rows, runs).select("doc", F.lit(None).cast("struct<first:int,count:int>").alias("run"), F.struct("places", "bits").alias("starts"))
     per_doc = whole.unionAll(single).groupBy("doc").agg(F.collect_list("run").alias("runs"), F.collect_list("starts").alias("starts"))
     lists = [F.col("runs.first").alias("firsts"), F.col("runs.count").alias("counts"), F.col("starts.places").alias("places"), F.col("starts.bits").alias("bits")]
 
@@ -166,7 +169,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     schema = StructType([rows.schema["doc"], rows.schema["row"]]).add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
     names = schema.names
-    joined = rows.join(aside, "doc", "left").join(per_doc.select("doc", *lists), "doc", "left").select("doc", "text", "row", "copy", "firsts", "counts", "places", "bits")
+    joined = rows.join(per_doc.select("doc", *lists), "doc", "left").join(aside, "doc", "left").select("doc", "text", "row", "copy", "firsts", "counts", "places", "bits")
     cleaned = joined.mapInArrow(cut, schema)
     return cleaned.withColumnRenamed("doc", id_column)
 
