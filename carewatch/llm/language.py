@@ -174,7 +174,7 @@ def identify(docs: DataFrame, trees: ContextTrees, text_column: str = "text") ->
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
-        for batch in slices(batches, at):
+        for batch in slices(batches, at, 4 << 20):
             data, offsets = byte_column(batch.column(at))
             picked, scores = [], []
             for first, last in blocks(offsets, 1 << 20):
