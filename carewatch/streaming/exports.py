@@ -65,6 +65,7 @@ def export_stream(files: DataFrame, target: str, checkpoint_dir: str, available_
 def load_provider_exports(spark: SparkSession, root: str) -> DataFrame:
     """Load the provider exports of a source folder as a stream, and return the table."""
     run, path = new_run_dir(spark, "provider_exports"), table_path(root, "source_files")
-    files = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+    # A pattern, since the table may be a single file, and streams take only folders and patterns.
+    files = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
     export_stream(files, run, f"{run}/_checkpoint").awaitTermination()
     return loaded_exports(spark, run)

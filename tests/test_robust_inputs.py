@@ -35,6 +35,21 @@ def test_percentile_ranks_survive_another_summation_order(spark):
     assert analyses.state_percentiles(means).where("pct_rank is null").isEmpty()
 
 
-def test_readers_find_the_latest_build(spark, small_root):
-    builds = [refresh.build(spark, small_root, refresh.Publisher(spark, "builds")) for _ in range(2)]
-    assert current_mart(spark, "mart_high_risk_facilities").inputFiles()[0].find(builds[1].run_dir.split("run=")[1]) > 0
+def test_only_a_build_that_passes_its_checks_becomes_current(spark, small_root, monkeypatch):
+    def current():
+        return current_mart(spark, "mart_high_risk_facilities").inputFiles()[0]
+
+    def all_checks(passed):
+        suite = refresh.C.check_suite
+        return lambda *args: suite(*args).withColumn("passed", F.lit(passed))
+
+    with monkeypatch.context() as patch:
+        of_sums = refresh.C.staffing_checks_from_month_sums
+        patch.setattr(refresh.C, "staffing_checks_from_month_sums", lambda sums: of_sums(sums).withColumn("passed", F.lit(True)))
+        patch.setattr(refresh.C, "check_suite", all_checks(True))
+        good = refresh.build(spark, small_root, refresh.Publisher(spark, "builds"))
+    assert good.run_dir.split("run=")[1] in current()
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.C, "check_suite", all_checks(False))
+        refresh.build(spark, small_root, refresh.Publisher(spark, "builds"))
+    assert good.run_dir.split("run=")[1] in current()
