@@ -47,11 +47,9 @@ def byte_characters() -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def newer_characters() -> str:
-    """A character class of all code points that Python's Unicode version has not assigned."""
-    free = np.array([unicodedata.category(chr(c)) == "Cn" for c in range(0x110000)])
-    edges = np.flatnonzero(np.diff(free, prepend=False, append=False))
-    return "[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)) + "]"
+def newer_characters() -> np.ndarray:
+    """For every code point, whether Python's Unicode version has not assigned it."""
+    return np.array([unicodedata.category(chr(c)) == "Cn" for c in range(0x110000)])
 
 
 class PairRanks:
@@ -115,7 +113,6 @@ class BpeEncoder:
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._pieces = regex.compile(rf"{split}|\n")
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self._newer = regex.compile(newer_characters())
         self._library = Tokenizer.from_file(path)
         self._library.no_truncation()
         self._library.no_padding()
@@ -194,8 +191,10 @@ class BpeEncoder:
 
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all chunks (texts without line feeds) one after another, and the number of ids of each."""
-        newer = [i for i, c in enumerate(chunks) if not c.isascii() and self._newer.search(c)]
-        if newer:  # only the tokenizers library knows what these characters are
+        points = np.frombuffer("\n".join(chunks).encode("utf-32-le"), dtype=np.uint32)
+        places = np.flatnonzero(newer_characters()[points])
+        if len(places):  # only the tokenizers library knows what these characters are
+            newer = np.unique(np.searchsorted(np.flatnonzero(points == 0x0A), places)).tolist()
             known = list(chunks)
             for i in newer:
                 known[i] = ""
