@@ -121,6 +121,7 @@ def candidate_pairs(grouped: DataFrame, percent: int, sweep: int | None = None)
     group, which differ from sweep to sweep; without one, all pairs are judged.
     Sizes, the places of the common shingle and the profiles all bound what two
     sets can have in common; no similar pair fails these bounds everywhere.
+    A pair is written at its first common shingle, not again at those that follow it in both documents.
     """
     place = F.xxhash64("doc", F.lit(sweep or 0))
     parts = F.ceil(F.col("group_size") / GROUP).cast("int")
@@ -129,22 +130,22 @@ def candidate_pairs(grouped: DataFrame, percent: int, sweep: int | None = None)
     split = split.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)) if sweep is None else F.col("part"))
     keyed = split.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     keys = ["shingle", "low", "high"]
-    keyed = keyed.select(*keys, "part", "doc", "n", "pos", "component", "profile")
+    keyed = keyed.select(*keys, "part", "doc", "n", "pos", "before", "component", "profile")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, first in whole_runs(batches, keys):
-            doc, n, pos, component, part, low, high = (table.column(c).to_numpy() for c in ("doc", "n", "pos", "component", "part", "low", "high"))
+            doc, n, pos, earlier, component, part, low, high = (table.column(c).to_numpy() for c in ("doc", "n", "pos", "before", "component", "part", "low", "high"))
             profile = np.frombuffer(b"".join(table.column("profile").to_pylist()), dtype=np.uint64).reshape(-1, CELLS // 64)
-            before = np.minimum(np.arange(len(first)) - first, len(first) if sweep is None else NEIGHBOURS)
-            sums, at = np.concatenate([[0], np.cumsum(before)]), 0
+            others = np.minimum(np.arange(len(first)) - first, len(first) if sweep is None else NEIGHBOURS)
+            sums, at = np.concatenate([[0], np.cumsum(others)]), 0
             while at < len(first):
                 upto = max(at + 1, int(np.searchsorted(sums, sums[at] + 200_000, side="right")) - 1)
-                y = np.repeat(np.arange(at, upto), before[at:upto])
-                x = ragged(np.arange(at, upto) - before[at:upto], before[at:upto])
+                y = np.repeat(np.arange(at, upto), others[at:upto])
+                x = ragged(np.arange(at, upto) - others[at:upto], others[at:upto])
                 at = upto
                 different = (100 - percent) * (n[x] + n[y]) // (100 + percent)
                 keep = (component[x] != component[y]) & (pos[x] + pos[y] <= different) & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y]))
-                keep &= (part[x] != part[y]) | (low[x] == high[x])
+                keep &= ((part[x] != part[y]) | (low[x] == high[x])) & (earlier[x] != earlier[y])
                 x, y, different = x[keep], y[keep], different[keep]
                 apart = np.bitwise_count(profile[x] ^ profile[y]).sum(axis=1, dtype=np.int64)
                 x, y = doc[x[apart <= different]], doc[y[apart <= different]]
@@ -229,7 +230,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
 
     places = found.select("doc", F.posexplode("rare").alias("pos", "shingle"))
     places = places.withColumn("group_size", F.count("*").over(Window.partitionBy("shingle"))).where("group_size > 1")
-    grouped = materialize(places.join(found.select("doc", "n", "profile"), "doc"))
+    # The shingle before, of those in several documents.  Where there is none, or an id has several rows, the document's own number stands for it.
+    by_place = Window.partitionBy("doc").orderBy("pos")
+    single = (F.lag("pos").over(by_place) < F.col("pos")) & F.coalesce(F.lead("pos").over(by_place) > F.col("pos"), F.lit(True))
+    before = F.when(single, F.lag("shingle").over(by_place)).otherwise(F.col("doc"))
+    grouped = materialize(places.join(found.select("doc", "n", "profile"), "doc").withColumn("before", before))
     settled, links = grouped.withColumn("component", F.col("doc")), None
     for sweep in [*range(SWEEPS), None]:
         # Small groups have few pairs: they need no sweep, which saves shuffling them each time.

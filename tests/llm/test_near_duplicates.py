@@ -49,3 +49,10 @@ def test_nothing_and_repeated_rows(spark):
     rows = [(3, "a b c d e f"), (3, "a b c d e f"), (4, "a b c d e f"), (5, None), (None, "a b")]
     out = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted(map(tuple, out)) == [(3, 2, 3), (3, 2, 3), (4, 2, 3), (5, 0, 5)]
+
+
+def test_an_id_with_two_texts_keeps_the_links_of_both(spark):
+    one, two = ([f"{c}{i}" for i in range(60)] for c in "xy")
+    rows = [(1, one), (1, two), (2, [*one[:-1], "other"]), (3, ["other", *two[1:]]), (4, one[:30])]
+    out = near_duplicate_groups(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in out} == {(1, 1), (2, 1), (3, 1), (4, 4)}
