@@ -189,6 +189,22 @@ def employee_vs_contractor_from_sums(sums: DataFrame, provider: DataFrame) -> Da
     )
 
 
+def contractor_premium_trend(workforce: DataFrame) -> DataFrame:
+    """Contractor share and cost premium per state and month, as ratios of summed hours of the monthly workforce mart."""
+    sums = workforce.groupBy("state", "month").agg(
+        F.count_distinct("facility_id").alias("facilities"),
+        F.sum("total_nursing_hours").alias("total_hours"),
+        F.sum("total_contractor_hours").alias("contractor_hours"),
+        F.sum("estimated_cost_equivalent_hours").alias("cost_equivalent_hours"),
+    )
+    return sums.withColumns(
+        {
+            "contractor_pct": F.try_divide("contractor_hours", "total_hours") * 100,
+            "cost_premium_pct": (F.try_divide("cost_equivalent_hours", "total_hours") - 1) * 100,
+        }
+    )
+
+
 OCCUPANCY_COLUMNS = [
     "facility_id", "facility_name", "state", "avg_occupancy_pct", "min_occupancy_pct", "max_occupancy_pct",
     "occupancy_volatility", "avg_nursing_hprd", "nursing_hprd_volatility", "staffing_occupancy_correlation",
@@ -391,6 +407,13 @@ SELECT facility_id, facility_name, state, overall_rating, reported_total_nursing
        intervention_priority, state_avg_nursing_hprd, state_avg_turnover_pct
 FROM high_risk_facilities"""
 
+CONTRACTOR_PREMIUM_TREND_SQL = f"""
+SELECT state, month, count(DISTINCT facility_id) AS facilities, sum(total_nursing_hours) AS total_hours, sum(total_contractor_hours) AS contractor_hours,
+       sum(estimated_cost_equivalent_hours) AS cost_equivalent_hours,
+       sum(total_contractor_hours) / nullif(sum(total_nursing_hours), 0) * 100 AS contractor_pct,
+       (sum(estimated_cost_equivalent_hours) / nullif(sum(total_nursing_hours), 0) - 1) * 100 AS cost_premium_pct
+FROM ({EMPLOYEE_VS_CONTRACTOR_MONTHLY_SQL}) GROUP BY state, month"""
+
 _EARLIER_SQL = ", ".join(f"{t} AS (SELECT * FROM memory.main.{t} WHERE load_dt < DATE '2025-01-01')" for t in ("pbj_staffing", "provider_info"))
 
 MART_RESTATEMENTS_SQL = f"""

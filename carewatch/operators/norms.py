@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carewatch.operators import ranking as K
+from carewatch.operators.analyses import facility_readmission, quartile_of
 from carewatch.operators.models import STAFFING_DAILY_SQL, staffing_hours
+from carewatch.session import materialize
 
 #: Roles as published, and the hours that belong to them.
 ROLES = {"total": ("total_nurse", "total_nursing_hours"), "rn": ("rn", "total_rn_hours"), "lpn": ("lpn", "total_lpn_hours"), "cna": ("nurse_aide", "cna_hours")}
@@ -63,6 +66,24 @@ def facility_points(pbj: DataFrame, provider: DataFrame) -> DataFrame:
     return hprd.join(provider.select(F.col("ccn").alias("facility_id"), "state", "ownership_type", size).distinct(), "facility_id")
 
 
+def staffing_quartiles_within_groups(pbj: DataFrame, provider: DataFrame, claims: DataFrame) -> DataFrame:
+    """Mean short-stay readmission per staffing quartile among facilities of one size, ownership type or state.
+
+    A facility counts once for each of its states, ownership types and sizes.
+    """
+    points = facility_points(pbj, provider).join(facility_readmission(claims), "facility_id", "left")
+    segment = F.explode(F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(d).alias("segment")) for d in ("size", "ownership_type", "state")))).alias("_s")
+    # Written first, as ranks are joined back on equal values.  Missing staffing comes first.
+    rows = materialize(points.select("*", segment, F.coalesce("hprd", F.lit(float("-inf"))).alias("_key")).select("_s.*", "*").drop("_s"))
+    group = ["dimension", "segment"]
+    ranked = K.join_null_safe(rows, K.value_ranks(rows, group, "_key", materialized=True), [*group, "_key"])
+    ties = F.row_number().over(Window.partitionBy(*group, "_key").orderBy("facility_id", "state", "ownership_type", "size"))
+    tiled = ranked.withColumn("quartile", quartile_of(F.col("n_less") + ties - 1, F.col("n")))
+    return tiled.groupBy(*group, "quartile").agg(
+        F.count("*").alias("facilities"), F.min("hprd").alias("min_hprd"), F.max("hprd").alias("max_hprd"), F.avg("readmission").alias("avg_readmission")
+    )
+
+
 def adjusted_slope(cells: pd.DataFrame) -> tuple[float | None, float | None, float | None]:
     """Slope of y on x with an effect for every level of the controls, its standard error and t statistic.
 
@@ -130,3 +151,20 @@ computed AS (
 SELECT COALESCE(p.state, c.state) AS state, COALESCE(p.role, c.role) AS role, processing_date, computed_hprd, published_hprd,
        (computed_hprd / NULLIF(published_hprd, 0) - 1) * 100 AS difference_pct
 FROM published p FULL JOIN computed c ON p.state = c.state AND p.role = c.role"""
+
+STAFFING_QUARTILES_WITHIN_GROUPS_SQL = f"""
+WITH daily AS ({STAFFING_DAILY_SQL}),
+points AS (
+  SELECT facility_id, state, ownership_type, avg(total_nursing_hprd) AS hprd,
+         CASE WHEN certified_beds < 50 THEN 'Small' WHEN certified_beds < 100 THEN 'Medium' WHEN certified_beds IS NOT NULL THEN 'Large' END AS size
+  FROM daily GROUP BY ALL
+),
+segments AS (SELECT *, unnest(['size', 'ownership_type', 'state']) AS dimension, unnest([size, ownership_type, state]) AS segment FROM points),
+tiled AS (
+  SELECT *, ntile(4) OVER (PARTITION BY dimension, segment ORDER BY hprd NULLS FIRST, facility_id, state NULLS FIRST, ownership_type NULLS FIRST, size NULLS FIRST) AS quartile
+  FROM segments
+),
+claims AS (SELECT ccn AS facility_id, avg(adjusted_score) AS readmission FROM quality_claims WHERE measure_code = 521 GROUP BY ccn)
+SELECT dimension, segment, CAST(quartile AS INTEGER) AS quartile, count(*) AS facilities, min(hprd) AS min_hprd, max(hprd) AS max_hprd,
+       avg(readmission) AS avg_readmission
+FROM tiled LEFT JOIN claims USING (facility_id) GROUP BY dimension, segment, quartile"""

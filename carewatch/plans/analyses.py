@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carewatch.operators import analyses as A
 from carewatch.operators import marts as M
 from carewatch.operators import models as N
+from carewatch.operators import networks, norms
 from carewatch.plans.models import quality_scores
 from carewatch.sources.raw import RawTables
 
@@ -144,3 +145,20 @@ def owner_portfolios(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     risk = M.high_risk_facilities(quality_scores(t), t.state_averages)
     return A.owner_portfolios(t.ownership, risk, _occupancy(t))
+
+
+def contractor_premium_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly contractor cost premium per state."""
+    t = RawTables(spark, root)
+    return M.contractor_premium_trend(M.employee_vs_contractor_monthly(t.pbj_staffing, t.provider_info))
+
+
+def staffing_quartiles_within_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Readmissions per staffing quartile among similar facilities."""
+    t = RawTables(spark, root)
+    return norms.staffing_quartiles_within_groups(t.pbj_staffing, t.provider_info, t.quality_claims)
+
+
+def ownership_networks(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of facilities under common control."""
+    return networks.ownership_networks(RawTables(spark, root).ownership)
