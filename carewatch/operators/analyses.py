@@ -47,8 +47,8 @@ def size_band(beds: Column) -> Column:
 SEGMENT_DIMENSIONS = ("state", "ownership_type", "provider_type", "size")
 
 
-def staffing_by_segment(daily: DataFrame) -> DataFrame:
-    """Staffing statistics by state, ownership type, provider type and size band.
+def staffing_by_segment(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Staffing statistics by state, ownership type, provider type and size band, and by further columns ``by`` of the daily rows.
 
     The daily rows are projected to the columns used and materialized once;
     every pass (statistics, median splits, bucket counts, target buckets)
@@ -56,8 +56,9 @@ def staffing_by_segment(daily: DataFrame) -> DataFrame:
     of recomputing the daily join.  The exact median comes from the bucketed
     ranking.
     """
+    groups = [*by, "dimension", "segment"]
     narrow = materialize(daily.select(
-        "state", "ownership_type", "provider_type", size_band(F.col("certified_beds")).alias("size"),
+        *by, "state", "ownership_type", "provider_type", size_band(F.col("certified_beds")).alias("size"),
         "total_nursing_hprd", "total_nursing_hours", "daily_census", "rn_hprd", "lpn_hprd", "cna_hprd",
         "occupancy_rate_pct", "total_contractor_hours",
     ))
@@ -66,11 +67,11 @@ def staffing_by_segment(daily: DataFrame) -> DataFrame:
                   for d in SEGMENT_DIMENSIONS])
     ).alias("_seg")
     long = narrow.select(
-        pairs, "total_nursing_hprd", "total_nursing_hours", "daily_census", "rn_hprd", "lpn_hprd", "cna_hprd",
+        *by, pairs, "total_nursing_hprd", "total_nursing_hours", "daily_census", "rn_hprd", "lpn_hprd", "cna_hprd",
         "occupancy_rate_pct", "total_contractor_hours",
     ).select("_seg.dimension", "_seg.segment", "*").drop("_seg")
     h = F.col("total_nursing_hprd")
-    stats = long.groupBy("dimension", "segment").agg(
+    stats = long.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("days"),
         F.avg(h).alias("mean_hprd"),
         F.min(h).alias("min_hprd"),
@@ -84,13 +85,10 @@ def staffing_by_segment(daily: DataFrame) -> DataFrame:
         F.sum("total_contractor_hours").alias("_ctr"),
         F.sum("total_nursing_hours").alias("_tot"),
     )
-    median = K.exact_median(long, ["dimension", "segment"], "total_nursing_hprd", materialized=True).select(
-        F.col("dimension").alias("_d"), F.col("segment").alias("_s"), F.col("median").alias("median_hprd")
-    )
-    cond = (F.col("dimension") == F.col("_d")) & F.col("segment").eqNullSafe(F.col("_s"))
-    joined = stats.join(median, cond, "left")
+    median = K.exact_median(long, groups, "total_nursing_hprd", materialized=True).withColumnRenamed("median", "median_hprd")
+    joined = K.join_null_safe(stats, median, groups, "left")
     return joined.select(
-        "dimension", "segment", "days", "mean_hprd", "median_hprd", "min_hprd", "max_hprd", "sd_hprd",
+        *groups, "days", "mean_hprd", "median_hprd", "min_hprd", "max_hprd", "sd_hprd",
         "pooled_hprd", "mean_rn_hprd", "mean_lpn_hprd", "mean_cna_hprd", "mean_occupancy_pct",
         F.when(F.col("_tot") != 0, F.col("_ctr") / F.col("_tot") * 100).alias("contractor_share_pct"),
     )
@@ -657,6 +655,10 @@ SELECT dimension, segment, COUNT(*) AS days, AVG(total_nursing_hprd) AS mean_hpr
          AS contractor_share_pct
 FROM long GROUP BY dimension, segment"""
 
+STAFFING_BY_SEGMENT_QUARTERLY_SQL = STAFFING_BY_SEGMENT_SQL.replace("SELECT dimension, segment, COUNT", "SELECT calendar_quarter, dimension, segment, COUNT").replace(
+    "GROUP BY dimension, segment", "GROUP BY calendar_quarter, dimension, segment"
+)
+
 _POINTS = """
 pts AS (
   SELECT 'ALL' AS group_name, avg_occupancy_pct AS x, avg_nursing_hprd AS y FROM staffing_vs_occupancy

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from carewatch.sources.raw import RAW_TABLES
+from carewatch.sources.raw import LINEAGE_COLUMNS, RAW_TABLES
 
 
 def _round_half_up(c: Column, scale: int) -> Column:
@@ -31,6 +32,35 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def delivery_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every column of every delivery: share of NULLs, mean and distinct values, with share and mean of the delivery before.
+
+    One pass over each table.  Distinct values are estimated by sketches of a
+    few kilobytes, with a standard error below 2 percent.
+    """
+    parts = []
+    for name, df in tables.items():
+        columns = [f for f in df.schema.fields if f.name not in (*LINEAGE_COLUMNS, "load_dt")]
+
+        def profile(field) -> Column:
+            c = F.col(f"`{field.name}`")
+            mean = F.avg(c).cast("double") if isinstance(field.dataType, NumericType) else F.lit(None).cast("double")
+            distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), 12))
+            return F.struct(F.lit(field.name).alias("column_name"), F.count(c).alias("filled"), mean.alias("mean_value"), distinct.alias("distinct_values"))
+
+        found = df.groupBy("load_dt").agg(F.count("*").alias("row_count"), F.array(*map(profile, columns)).alias("_c"))
+        parts.append(found.select(F.lit(name).alias("raw_table"), "load_dt", "row_count", F.inline("_c")))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    rows = rows.withColumn("null_pct", (F.col("row_count") - F.col("filled")) / F.col("row_count") * 100)
+    before = Window.partitionBy("raw_table", "column_name").orderBy("load_dt")
+    return rows.select(
+        "raw_table", "load_dt", "column_name", "row_count", "null_pct", F.lag("null_pct").over(before).alias("previous_null_pct"),
+        "mean_value", F.lag("mean_value").over(before).alias("previous_mean_value"), "distinct_values",
+    )
+
+
 # Per table: the column whose distinct values it reports, and whether penalty dates are ranged.
 AUDIT_TABLES = {
     "provider_info": None,

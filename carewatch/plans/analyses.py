@@ -162,3 +162,9 @@ def staffing_quartiles_within_groups(spark: SparkSession, root: str) -> DataFram
 def ownership_networks(spark: SparkSession, root: str) -> DataFrame:
     """Groups of facilities under common control."""
     return networks.ownership_networks(RawTables(spark, root).ownership)
+
+
+def staffing_by_segment_quarterly(spark: SparkSession, root: str) -> DataFrame:
+    """Staffing statistics by segment and submitted quarter."""
+    t = RawTables(spark, root)
+    return A.staffing_by_segment(N.staffing_daily(t.pbj_staffing, t.provider_info, ("provider_type",)), by=["calendar_quarter"])

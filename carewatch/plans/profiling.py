@@ -14,6 +14,12 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return R.table_row_counts({name: t.table(name) for name in RAW_TABLES})
 
 
+def delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of each raw delivery beside the delivery before."""
+    t = RawTables(spark, root)
+    return R.delivery_profile({name: t.table(name) for name in RAW_TABLES})
+
+
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Post-load audit of five raw tables."""
     t = RawTables(spark, root)
