@@ -10,7 +10,7 @@ copies costs one comparison each rather than one per pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carewatch.llm.components import connected_components
 from carewatch.llm.text_arrays import SubstringHashes, blocks, byte_column, mix, ragged, slices, word_spans
-from carewatch.session import materialize
+from carewatch.session import materialize, short_lived
 
 #: So many of the most frequent shingles are put last in the first order.  This bounds what tasks share; it never changes a result.
 FREQUENT = 1 << 17
@@ -166,12 +166,18 @@ def least_difference(x: np.ndarray, y: np.ndarray) -> int:
 
 def verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs that also share prefix shingles under the other orders and whose whole sets are similar."""
+    with short_lived(pairs.sparkSession) as copy:
+        return materialize(_similar_pairs(pairs, docs, texts, words, percent, copy))
+
+
+def _similar_pairs(pairs: DataFrame, docs: DataFrame, texts: DataFrame, words: int, percent: int, copy: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pairs of :func:`verified`, not yet computed; ``copy`` writes what several steps read."""
 
     def ends(found: DataFrame) -> DataFrame:
         return found.select(F.col("a").alias("doc")).unionAll(found.select(F.col("b").alias("doc"))).distinct()
 
-    pairs = materialize(pairs)
-    orders = materialize(docs.select("doc", "n", "lowest", "highest").join(ends(pairs), "doc", "left_semi"))
+    pairs = copy(pairs)
+    orders = copy(docs.select("doc", "n", "lowest", "highest").join(ends(pairs), "doc", "left_semi"))
     left, right = (orders.select(F.col("doc").alias(c), F.col("n").alias(f"n_{c}"), F.col("lowest").alias(f"low_{c}"), F.col("highest").alias(f"high_{c}")) for c in "ab")
     shared = pairs.join(left, "a").join(right, "b").where(F.arrays_overlap("low_a", "low_b") & F.arrays_overlap("high_a", "high_b"))
 
@@ -187,13 +193,13 @@ def verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, words: int, pe
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ordered = shared.select("a", "b", "n_a", "n_b", "low_a", "low_b", "high_a", "high_b")
-    chosen = materialize(ordered.mapInArrow(bounded, "a bigint, b bigint"))
+    chosen = copy(ordered.mapInArrow(bounded, "a bigint, b bigint"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1, 4 << 20):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary())], ["doc", "shingles"])
 
-    sets = materialize(texts.join(materialize(ends(chosen)), "doc", "left_semi").mapInArrow(whole, "doc bigint, shingles binary"))
+    sets = copy(texts.join(copy(ends(chosen)), "doc", "left_semi").mapInArrow(whole, "doc bigint, shingles binary"))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +213,7 @@ def verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, words: int, pe
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     joined = chosen.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
-    return materialize(joined.select("a", "b", "x", "y").mapInArrow(similar, "a bigint, b bigint"))
+    return joined.select("a", "b", "x", "y").mapInArrow(similar, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -226,24 +232,25 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     members = materialize(keyed.join(keyed.groupBy("key").agg(F.min("doc").alias("first")), "key").select("doc", "first"))
     copies = materialize(members.where("doc <> first").select("doc").distinct())
     texts = rows.join(copies, "doc", "left_anti")
-    found = materialize(prefixes(texts, frequent_shingles(texts, words), words, percent))
-
-    places = found.select("doc", F.posexplode("rare").alias("pos", "shingle"))
-    places = places.withColumn("group_size", F.count("*").over(Window.partitionBy("shingle"))).where("group_size > 1")
-    # The shingle before, of those in several documents.  Where there is none, or an id has several rows, the document's own number stands for it.
-    by_place = Window.partitionBy("doc").orderBy("pos")
-    single = (F.lag("pos").over(by_place) < F.col("pos")) & F.coalesce(F.lead("pos").over(by_place) > F.col("pos"), F.lit(True))
-    before = F.when(single, F.lag("shingle").over(by_place)).otherwise(F.col("doc"))
-    grouped = materialize(places.join(found.select("doc", "n", "profile"), "doc").withColumn("before", before))
-    settled, links = grouped.withColumn("component", F.col("doc")), None
-    for sweep in [*range(SWEEPS), None]:
-        # Small groups have few pairs: they need no sweep, which saves shuffling them each time.
-        judged = settled if sweep is None else settled.where(F.col("group_size") > 2 * NEIGHBOURS)
-        more = verified(candidate_pairs(judged, percent, sweep), found, texts, words, percent)
-        links = more if links is None else links.unionAll(more)
-        groups = connected_components(links)
-        settled = grouped.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    sizes = found.select(F.col("doc").alias("first"), F.col("n").alias("n_shingles")).distinct()
+    with short_lived(docs.sparkSession) as copy:
+        found = copy(prefixes(texts, frequent_shingles(texts, words), words, percent))
+
+        places = found.select("doc", F.posexplode("rare").alias("pos", "shingle"))
+        places = places.withColumn("group_size", F.count("*").over(Window.partitionBy("shingle"))).where("group_size > 1")
+        # The shingle before, of those in several documents.  Where there is none, or an id has several rows, the document's own number stands for it.
+        by_place = Window.partitionBy("doc").orderBy("pos")
+        single = (F.lag("pos").over(by_place) < F.col("pos")) & F.coalesce(F.lead("pos").over(by_place) > F.col("pos"), F.lit(True))
+        before = F.when(single, F.lag("shingle").over(by_place)).otherwise(F.col("doc"))
+        grouped = copy(places.join(found.select("doc", "n", "profile"), "doc").withColumn("before", before))
+        settled, links = grouped.withColumn("component", F.col("doc")), None
+        for sweep in [*range(SWEEPS), None]:
+            # Small groups have few pairs: they need no sweep, which saves shuffling them each time.
+            judged = settled if sweep is None else settled.where(F.col("group_size") > 2 * NEIGHBOURS)
+            more = verified(candidate_pairs(judged, percent, sweep), found, texts, words, percent)
+            links = more if links is None else links.unionAll(more)
+            groups = connected_components(links)
+            settled = grouped.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        sizes = materialize(found.select(F.col("doc").alias("first"), F.col("n").alias("n_shingles")).distinct())
     every = members.join(sizes, "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
     group = F.when(F.col("n_shingles") == 0, F.col("doc")).otherwise(F.coalesce("component", "first"))
     return every.select(F.col("doc").alias(id_column), "n_shingles", group.alias("component_id"))

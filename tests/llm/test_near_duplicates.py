@@ -1,9 +1,11 @@
+import os
 import re
 
 import numpy as np
 import pytest
 
 from carewatch.llm.near_duplicates import near_duplicate_groups
+from carewatch.session import ensure_checkpoint_dir, local_path
 
 
 def brute_force(rows, words, percent):
@@ -56,3 +58,13 @@ def test_an_id_with_two_texts_keeps_the_links_of_both(spark):
     rows = [(1, one), (1, two), (2, [*one[:-1], "other"]), (3, ["other", *two[1:]]), (4, one[:30])]
     out = near_duplicate_groups(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id bigint, text string")).collect()
     assert {(r["doc_id"], r["component_id"]) for r in out} == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
+def test_shingle_sets_do_not_stay_on_disk(spark):
+    folder = os.path.join(local_path(ensure_checkpoint_dir(spark)), "materialized")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    text = " ".join(f"w{i}" for i in range(60))
+    out = near_duplicate_groups(spark.createDataFrame([(1, text), (2, text + " end")], "doc_id bigint, text string"))
+    assert {r["component_id"] for r in out.collect()} == {1}
+    left = {c for name in set(os.listdir(folder)) - before for c in spark.read.parquet(os.path.join(folder, name)).columns}
+    assert left and not left & {"rare", "lowest", "profile", "shingles"}

@@ -2,11 +2,12 @@
 
 import contextlib
 import io
+import os
 
 from tests.test_plans import plan_text
 
 from carewatch.plans.publish import Publisher
-from carewatch.session import materialize, new_run_dir, sized_broadcast
+from carewatch.session import local_path, materialize, new_run_dir, short_lived, sized_broadcast
 
 
 def extended(df) -> str:
@@ -42,6 +43,17 @@ def test_materialize_round_trip(spark):
     assert "Scan parquet" in plan_text(copy)
 
 
+def test_short_lived_copies_go_and_others_stay(spark):
+    kept = materialize(spark.range(3))
+    with short_lived(spark) as copy:
+        brief = copy(spark.range(5))
+        folder = os.path.dirname(local_path(brief.inputFiles()[0]))
+        assert os.path.isdir(folder)
+        total = materialize(brief.selectExpr("sum(id) AS total"))
+    assert not os.path.exists(folder)
+    assert total.first()["total"] == 10 and kept.count() == 3
+
+
 def test_command_line_lists_and_runs_a_query(spark, small_root, capsys):
     from carewatch.__main__ import jobs, main
 
