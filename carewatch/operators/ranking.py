staffing_by_segment_quarterly: exact medians use one set of split points for all groups

Symptom: The query spilled to disk once the staffing table grew, and shuffled every daily row several times over.
Evidence: With 28 million staffing rows (1.1 GB), 915 MB spilled, all of it in the step that kept one quantile sketch per segment and quarter. Spark keeps at most 128 such sketches in a task and sorts the remaining rows. Joining the sketches back then shuffled all rows.
Fix: Percentiles cut the value range at quantiles of all rows, so a task holds a single sketch. Split points and bucket counts are written once, and as the planner sees their size, only rows of the buckets that hold a median are grouped further. Results stay exact.
Effect: at 1 GB of input CPU 891 -> 523 s, shuffle 2.44 -> 0.04 GB, spill 0.57 -> 0.00 GB, read 2.18 -> 2.43 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 4746 -> 2107 s, shuffle 20.15 -> 5.06 GB, spill 4.98 -> 0.00 GB, read 13.08 -> 14.55 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 918 -> 534 s, shuffle 2.42 -> 0.04 GB, spill 0.57 -> 0.00 GB, read 2.24 -> 2.50 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -2,9 +2,9 @@
 
 A plain ``Window.partitionBy(group).orderBy(value)`` sorts each group in a
 single task, which stalls when one group holds a large share of the rows.
-Here each group's value range is first cut into about ``buckets`` ranges at
-approximate quantiles (``percentile_approx``, a bounded-size sketch per group).
-Exact answers then come from:
+Here the value range is first cut into about ``buckets`` ranges at approximate
+quantiles (``percentile_approx``, a bounded-size sketch): those of each group
+for ranks, those of all rows for percentiles.  Exact answers then come from:
 
 1. counts per (group, distinct value) -- ties collapse in map-side partial
    aggregation, so a hot value costs one row;
@@ -120,18 +120,19 @@ def exact_percentiles(
     bucket counts and their prefix sums locate positions ``floor`` and
     ``ceil`` of p * (n - 1); the rows of those buckets are collapsed to
     (value, count) and ordered.  Returns ``groups..., p, percentile, n``.
+
+    All groups share one set of split points: a sketch per group would make
+    Spark sort all rows once a task meets more than a few groups.  Split points
+    and bucket counts are written first, as several steps read them and the
+    planner can then see that a few buckets need no shuffle of all rows.
     """
     groups = list(groups)
     values = df.where(F.col(value).isNotNull()).select(*groups, value)
     values = values if materialized else materialize(values)
     probs = [i / buckets for i in range(1, buckets)]
-    if groups:
-        splits = values.groupBy(*groups).agg(F.percentile_approx(value, probs, accuracy).alias("_p"))
-        bucketed = _with_bucket(join_null_safe(values, splits, groups, "left"), value, F.col("_p"), buckets).drop("_p")
-    else:
-        split_points = values.agg(F.percentile_approx(value, probs, accuracy)).scalar()
-        bucketed = _with_bucket(values, value, split_points, buckets)
-    per_bucket = bucketed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    split_points = materialize(values.agg(F.percentile_approx(value, probs, accuracy).alias("_splits"))).scalar()
+    bucketed = _with_bucket(values, value, split_points, buckets)
+    per_bucket = materialize(bucketed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_rows")))
     per_bucket = per_bucket.withColumns(
         {
             "_before": F.coalesce(

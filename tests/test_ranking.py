@@ -50,3 +50,18 @@ def test_percentiles_from_ranks_match_direct(spark):
     a = {(r.g, r.p): r.percentile for r in K.percentiles_from_ranks(vr, ["g"], "v", [0.1, 0.5, 0.9]).collect()}
     b = {(r.g, r.p): r.percentile for r in K.exact_percentiles(df, ["g"], "v", [0.1, 0.5, 0.9], buckets=16).collect()}
     assert a == b
+
+
+def test_percentiles_of_many_groups_need_no_sketch_per_group(spark):
+    # Groups far apart, one without a name, one of NULL values only, one of a single repeated value.
+    rows = [(f"g{i}", i * 1000.0 + k * k % 17) for i in range(200) for k in range(i % 7 + 1)]
+    rows += [(None, float(k)) for k in (5, -1, 5, 8)] + [("none", None), ("same", 3.0), ("same", 3.0), ("same", 3.0)]
+    out = K.exact_percentiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", [0.3, 0.5])
+    expected = {
+        (g, p): (float(np.percentile([v for h, v in rows if h == g], p * 100)), sum(h == g for h, _ in rows))
+        for g in {g for g, v in rows if v is not None} for p in (0.3, 0.5)
+    }
+    got = {(r.g, r.p): (r.percentile, r.n) for r in out.collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k][0] - v) < 1e-9 and got[k][1] == n for k, (v, n) in expected.items())
+    assert "percentile_approx" not in out._jdf.queryExecution().optimizedPlan().toString()
