latest_staffing_snapshot: only facility days with several deliveries are shuffled for the join

Symptom: The query shuffled each staffing row once, and then the newest delivery of each facility and day twice.
Evidence: With 28 million rows (1.1 GB), rows took 399 MB of shuffle, finding the newest delivery 217 MB, and handing it to the join another 332 MB, though most facility days were delivered once and can have no older rows.
Fix: The aggregation also finds the oldest delivery. Keys whose oldest and newest delivery are the same are settled there; the others go into an anti join that removes their older rows. No broadcast is forced, and large keys still combine before the shuffle and can be split in the join. latest_provider_snapshot uses the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 417 -> 369 s, shuffle 1.31 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 538 MB; at 6 GB of input CPU 1474 -> 1122 s, shuffle 7.94 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 805 -> 807 MB; with hot keys, at 1 GB of input CPU 380 -> 325 s, shuffle 1.15 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 738 -> 538 MB.

@@ -17,26 +17,28 @@ from pyspark.sql import functions as F
 from carewatch.functions.times import ntz_literal
 
 
+def delivered_again(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keys whose rows differ in the ``order`` columns, and the greatest of these values as the struct ``_newest``."""
+    values = F.struct(*order)
+    return df.groupBy(*keys).agg(F.min(values).alias("_oldest"), F.max(values).alias("_newest")).where("_oldest <> _newest").drop("_oldest")
+
+
 def latest_snapshot(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Rows whose ``order`` columns equal their key's greatest values; tied rows all stay.
 
     ``order`` columns compare descending, in the order given, with NULL
     lowest.  The greatest value per key is a ``max`` over a struct -- an
     aggregate that combines map-side, so a key holding a large share of the
-    rows does not sort in one task -- and rows are kept by a semi join on
-    key and order values (NULL matches NULL), whose skewed partitions adaptive
-    execution splits.  NULL key values group together, as in ``GROUP BY``.
+    rows does not sort in one task.  Only keys with several deliveries can have
+    older rows, so only these keys are shuffled again, for an anti join (NULL
+    matches NULL) whose skewed partitions adaptive execution splits.  NULL key
+    values group together, as in ``GROUP BY``.
     """
-    keys, order = list(keys), list(order)
-    top = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_top")).select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], *[F.col(f"_top.{c}").alias(f"_o_{c}") for c in order]
-    )
-    cond = F.lit(True)
+    again = delivered_again(df, keys, order).withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    older = F.struct(*[df[c] for c in order]) != again["_newest"]
     for k in keys:
-        cond = cond & df[k].eqNullSafe(top[f"_k_{k}"])
-    for c in order:
-        cond = cond & df[c].eqNullSafe(top[f"_o_{c}"])
-    return df.join(top, cond, "left_semi")
+        older = older & df[k].eqNullSafe(again[f"_k_{k}"])
+    return df.join(again, older, "left_anti")
 
 
 def latest_staffing_snapshot(pbj: DataFrame) -> DataFrame:
