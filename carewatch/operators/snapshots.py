latest_staffing_snapshot: a row count finds the keys that can have older rows

Symptom: Finding the oldest delivery beside the newest made the rows of the aggregation wider, so its tasks held and shuffled more.
Evidence: With 28 million rows (1.1 GB) the aggregation shuffled 279 MB and its largest task peaked at 520 MB; without the oldest delivery it had been 217 MB and 487 MB.
Fix: The aggregation counts rows instead. A key's only row is its latest; keys with several rows go on to the anti join as before. latest_provider_snapshot uses the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 417 -> 369 s, shuffle 1.31 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 538 MB; at 6 GB of input CPU 1474 -> 1122 s, shuffle 7.94 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 805 -> 807 MB; with hot keys, at 1 GB of input CPU 380 -> 325 s, shuffle 1.15 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 738 -> 538 MB.

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from carewatch.functions.times import ntz_literal
 
 
-def delivered_again(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keys whose rows differ in the ``order`` columns, and the greatest of these values as the struct ``_newest``."""
-    values = F.struct(*order)
-    return df.groupBy(*keys).agg(F.min(values).alias("_oldest"), F.max(values).alias("_newest")).where("_oldest <> _newest").drop("_oldest")
+def keys_with_several_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keys that more than one row has, and the greatest values of the ``order`` columns as the struct ``_newest``."""
+    return df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_newest"), F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
 
 
 def latest_snapshot(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,16 +28,16 @@ def latest_snapshot(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     ``order`` columns compare descending, in the order given, with NULL
     lowest.  The greatest value per key is a ``max`` over a struct -- an
     aggregate that combines map-side, so a key holding a large share of the
-    rows does not sort in one task.  Only keys with several deliveries can have
-    older rows, so only these keys are shuffled again, for an anti join (NULL
-    matches NULL) whose skewed partitions adaptive execution splits.  NULL key
+    rows does not sort in one task.  A key's only row is its latest, so only keys
+    with several rows are shuffled again, for an anti join (NULL matches NULL)
+    whose skewed partitions adaptive execution splits.  NULL key
     values group together, as in ``GROUP BY``.
     """
-    again = delivered_again(df, keys, order).withColumnsRenamed({k: f"_k_{k}" for k in keys})
-    older = F.struct(*[df[c] for c in order]) != again["_newest"]
+    several = keys_with_several_rows(df, keys, order).withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    older = F.struct(*[df[c] for c in order]) != several["_newest"]
     for k in keys:
-        older = older & df[k].eqNullSafe(again[f"_k_{k}"])
-    return df.join(again, older, "left_anti")
+        older = older & df[k].eqNullSafe(several[f"_k_{k}"])
+    return df.join(several, older, "left_anti")
 
 
 def latest_staffing_snapshot(pbj: DataFrame) -> DataFrame:

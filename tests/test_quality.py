@@ -75,13 +75,14 @@ def test_snapshot_keeps_ties_and_null_keys(spark):
     assert got == [("1", "a_2"), ("1", "b_1"), ("1", "b_1")]
 
 
-def test_only_keys_with_several_deliveries_are_compared_again(spark):
+def test_only_keys_with_several_rows_are_compared_again(spark):
     rows = [("once", 1, 1, "b"), ("once", 1, 1, "b"), ("null", 1, None, None), ("null", 1, None, None),
             ("late", 1, None, "z"), ("late", 1, 1, None), ("late", 1, 1, "a"), ("late", 1, 1, "a"),
             (None, None, 1, "a"), (None, None, 2, "a"), (None, 1, 1, "a")]
     df = spark.createDataFrame(rows, "k string, l int, day int, file string")
-    again = S.delivered_again(df, ["k", "l"], ["day", "file"]).collect()
-    assert {(r.k, r.l): tuple(r._newest) for r in again} == {("late", 1): (1, "a"), (None, None): (2, "a")}
+    several = S.keys_with_several_rows(df, ["k", "l"], ["day", "file"]).collect()
+    newest = {("once", 1): (1, "b"), ("null", 1): (None, None), ("late", 1): (1, "a"), (None, None): (2, "a")}
+    assert {(r.k, r.l): tuple(r._newest) for r in several} == newest
     older = [("late", 1, None, "z"), ("late", 1, 1, None), (None, None, 1, "a")]
     kept = [tuple(r) for r in S.latest_snapshot(df, ["k", "l"], ["day", "file"]).collect()]
     assert Counter(kept) == Counter(rows) - Counter(older)
